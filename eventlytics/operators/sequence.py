@@ -1,0 +1,238 @@
+"""Ordered scans over groups that may be huge: numbering, lag and as-of lookups.
+
+A window ``partitionBy(group).orderBy(...)`` sends each group to one task, and
+one user of this platform holds about a tenth of the log.  Here the rows are
+instead range-partitioned on the whole sort key (group columns, then order
+columns), so a hot group spreads over as many tasks as its size needs, and
+each partition is scanned in order with pandas (``mapInPandas``).  What a
+partition needs from the rows before it (the running row number of its first
+group, that group's previous row and last matching row) is a small carry,
+found in two passes:
+
+1. every partition reports a one-row summary of its own rows;
+2. the summaries, one per partition, are folded in partition order on the
+   driver into the carry each partition starts with (the same bookkeeping
+   ``zipWithIndex`` does), and every partition is scanned again with its carry.
+
+Both passes read one checkpointed copy of the sorted rows, so a lost executor
+cannot change which rows a partition holds between them.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from eventlytics.session import ensure_checkpoint_dir
+
+# Ship this module's task code by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class LastMatch:
+    """For each row, values of the latest strictly earlier row of its group where ``mask`` holds."""
+
+    name: str
+    mask: str
+    values: tuple[str, ...]
+
+
+@dataclass
+class _Carry:
+    group: tuple | None = None
+    seq: int = 0
+    lag: dict = field(default_factory=dict)
+    last: dict = field(default_factory=dict)
+
+
+def _group_equal(pdf: pd.DataFrame, group_cols, carry_group) -> np.ndarray:
+    """eq[i]: row i has the same group as row i-1 (row 0: as the carried group)."""
+    n = len(pdf)
+    eq = np.ones(n, dtype=bool)
+    first_same = carry_group is not None
+    for j, c in enumerate(group_cols):
+        col = pdf[c].to_numpy(dtype=object)
+        if n > 1:
+            eq[1:] &= col[1:] == col[:-1]
+        if first_same and col[0] != carry_group[j]:
+            first_same = False
+    if n:
+        eq[0] = first_same
+    return eq
+
+
+def _scan_batch(pdf, group_cols, lag_cols, lasts, carry: _Carry):
+    """Number, lag and look back within one sorted batch; returns (extra columns, new carry)."""
+    n = len(pdf)
+    pos = np.arange(n)
+    eq = _group_equal(pdf, group_cols, carry.group)
+    start = ~eq
+    start_pos = np.maximum.accumulate(np.where(start, pos, 0))
+    continuing = np.cumsum(start) == 0  # rows still in the carried group
+    seq = pos - start_pos + 1
+    seq[continuing] = pos[continuing] + 1 + carry.seq
+    out = {"seq": seq.astype("int64")}
+    for c in lag_cols:
+        vals = pdf[c].astype(object).to_numpy()
+        prev = np.empty(n, dtype=object)
+        prev[1:] = vals[:-1]
+        if n:
+            prev[0] = carry.lag.get(c) if eq[0] else None
+        prev[start] = None
+        out[f"prev_{c}"] = prev
+    new_last = {}
+    for spec in lasts:
+        mask = pdf[spec.mask].fillna(False).to_numpy(dtype=bool)
+        running = np.maximum.accumulate(np.where(mask, pos, -1)) if n else np.array([], dtype=int)
+        before = np.concatenate([[-1], running[:-1]]) if n else running
+        local_ok = (before >= 0) & (before >= start_pos)
+        from_carry = continuing & ~local_ok
+        carried = carry.last.get(spec.name)
+        for v in spec.values:
+            vals = pdf[v].astype(object).to_numpy()
+            res = np.empty(n, dtype=object)
+            res[:] = None
+            res[local_ok] = vals[before[local_ok]]
+            if carried is not None and from_carry.any():
+                res[from_carry] = carried[v]
+            out[f"{spec.name}_{v}"] = res
+        # Carry for the next batch: the last matching row of the final group, if any.
+        if n:
+            if running[-1] >= 0 and running[-1] >= start_pos[-1]:
+                new_last[spec.name] = {v: pdf[v].astype(object).iloc[running[-1]] for v in spec.values}
+            elif continuing[-1]:
+                new_last[spec.name] = carried
+            else:
+                new_last[spec.name] = None
+        else:
+            new_last[spec.name] = carried
+    if n:
+        last_row = pdf.iloc[n - 1]
+        new = _Carry(
+            group=tuple(last_row[c] for c in group_cols),
+            seq=int(seq[-1]),
+            lag={c: pdf[c].astype(object).iloc[n - 1] for c in lag_cols},
+            last=new_last,
+        )
+    else:
+        new = carry
+    return out, new
+
+
+def _summary_schema(df_schema: T.StructType, group_cols, lag_cols, lasts) -> T.StructType:
+    by_name = {f.name: f.dataType for f in df_schema.fields}
+    fields = [T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
+              T.StructField("single_run", T.BooleanType()), T.StructField("last_seq", T.LongType())]
+    fields += [T.StructField(f"first_{c}", by_name[c]) for c in group_cols]
+    fields += [T.StructField(f"last_{c}", by_name[c]) for c in group_cols]
+    fields += [T.StructField(f"lag_{c}", by_name[c]) for c in lag_cols]
+    for spec in lasts:
+        fields.append(T.StructField(f"found_{spec.name}", T.BooleanType()))
+        fields += [T.StructField(f"{spec.name}_{v}", by_name[v]) for v in spec.values]
+    return T.StructType(fields)
+
+
+def _fold(summaries: list[dict], group_cols, lag_cols, lasts) -> dict[int, _Carry]:
+    """Carry each partition starts with, from the summaries of the partitions before it."""
+    carries: dict[int, _Carry] = {}
+    cur = _Carry()
+    for s in sorted(summaries, key=lambda r: r["pid"]):
+        carries[s["pid"]] = cur
+        first = tuple(s[f"first_{c}"] for c in group_cols)
+        last = tuple(s[f"last_{c}"] for c in group_cols)
+        joins = s["single_run"] and cur.group == first
+        new_last = {}
+        for spec in lasts:
+            if s[f"found_{spec.name}"]:
+                new_last[spec.name] = {v: s[f"{spec.name}_{v}"] for v in spec.values}
+            else:
+                new_last[spec.name] = cur.last.get(spec.name) if joins else None
+        cur = _Carry(
+            group=last,
+            seq=(cur.seq if joins else 0) + s["last_seq"],
+            lag={c: s[f"lag_{c}"] for c in lag_cols},
+            last=new_last,
+        )
+    return carries
+
+
+def ordered_scan(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list,
+    lag_cols: list[str] = (),
+    lasts: list[LastMatch] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows of ``df`` with ``seq`` (1-based within the group), ``prev_<c>`` and ``<last>_<v>``.
+
+    ``order_cols`` are column names or sort expressions (ascending); rows equal
+    on all group and order columns are in no particular order.  Group columns
+    must not be NULL.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    group_cols, lag_cols, lasts = list(group_cols), list(lag_cols), list(lasts)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = group_cols + list(order_cols)
+    sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint()
+    schema = sorted_rows.schema
+    summary_schema = _summary_schema(schema, group_cols, lag_cols, lasts)
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        carry, rows, first, single = _Carry(), 0, None, True
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if first is None:
+                first = tuple(pdf.iloc[0][c] for c in group_cols)
+            out, carry = _scan_batch(pdf, group_cols, lag_cols, lasts, carry)
+            rows += len(pdf)
+        if first is None:
+            return
+        single = carry.seq == rows
+        rec = {"pid": pid, "rows": rows, "single_run": single, "last_seq": carry.seq}
+        rec.update({f"first_{c}": first[j] for j, c in enumerate(group_cols)})
+        rec.update({f"last_{c}": carry.group[j] for j, c in enumerate(group_cols)})
+        rec.update({f"lag_{c}": carry.lag[c] for c in lag_cols})
+        for spec in lasts:
+            found = carry.last.get(spec.name)
+            rec[f"found_{spec.name}"] = found is not None
+            for v in spec.values:
+                rec[f"{spec.name}_{v}"] = None if found is None else found[v]
+        yield pd.DataFrame([rec])
+
+    summaries = [r.asDict() for r in sorted_rows.mapInPandas(summarize, summary_schema).collect()]
+    carries = _fold(summaries, group_cols, lag_cols, lasts)
+
+    by_name = {f.name: f.dataType for f in schema.fields}
+    out_fields = list(schema.fields) + [T.StructField("seq", T.LongType())]
+    out_fields += [T.StructField(f"prev_{c}", by_name[c]) for c in lag_cols]
+    for spec in lasts:
+        out_fields += [T.StructField(f"{spec.name}_{v}", by_name[v]) for v in spec.values]
+    out_schema = T.StructType(out_fields)
+    names = [f.name for f in out_fields]
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = carries.get(TaskContext.get().partitionId(), _Carry())
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            extra, carry = _scan_batch(pdf, group_cols, lag_cols, lasts, carry)
+            res = pdf.copy()
+            for k, v in extra.items():
+                res[k] = v
+            yield res[names]
+
+    return sorted_rows.mapInPandas(scan, out_schema)
