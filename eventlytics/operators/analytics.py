@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from eventlytics.functions.numeric import pct
 from eventlytics.functions.time import DEFAULT_TZ, local_day, local_hour
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def _sum_amount(event_type: str) -> F.Column:
     """Sum of ``amount`` over rows of one type, 0 when there are none."""
     return F.coalesce(
-        F.sum(F.when(F.col("event_type") == event_type, F.col("amount").cast("bigint"))), _ZERO
+        F.sum(F.when(F.col("event_type") == event_type, F.col("amount").cast("bigint"))), _zero()
     )
 
 
@@ -233,7 +234,7 @@ def course_conversion(ev: DataFrame, courses: DataFrame) -> DataFrame:
     return (
         joined.select(
             "course_id",
-            *[F.coalesce(F.col(c), _ZERO).alias(c) for c in counts],
+            *[F.coalesce(F.col(c), _zero()).alias(c) for c in counts],
         )
         .withColumn("view_to_enroll_pct", pct(F.col("enrolls"), F.col("views"), 1, 7))
         .withColumn("enroll_to_purchase_pct", pct(F.col("purchases"), F.col("enrolls"), 1, 7))

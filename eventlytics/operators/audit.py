@@ -15,7 +15,8 @@ from eventlytics.functions.numeric import pct
 from eventlytics.functions.time import DEFAULT_TZ, day_start, local_day, seconds_between
 from eventlytics.schema import LOG_COLUMNS
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def duplicate_actions(ev: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def skew_profile(ev: DataFrame, key_column: str = "user_id", max_ranks: int = 10
     )
     return both.select(
         F.lit(key_column).alias("key_column"),
-        F.coalesce(F.col("keys"), _ZERO).alias("keys"),
-        pct(F.coalesce(F.col("top10"), _ZERO), F.col("rows"), 2, 5).alias("top10_share_pct"),
+        F.coalesce(F.col("keys"), _zero()).alias("keys"),
+        pct(F.coalesce(F.col("top10"), _zero()), F.col("rows"), 2, 5).alias("top10_share_pct"),
         F.when(F.col("keys") >= 2, -F.col("slope")).cast("double").alias("zipf_exponent"),
     )
 
@@ -154,7 +155,7 @@ def column_profile(ev: DataFrame, columns=LOG_COLUMNS) -> DataFrame:
         .select(
             "column_name",
             pct(F.col("n"), F.col("rows"), 2, 5).alias("null_pct"),
-            F.coalesce(F.col("distinct_cnt"), _ZERO).alias("distinct_cnt"),
+            F.coalesce(F.col("distinct_cnt"), _zero()).alias("distinct_cnt"),
             "pos",
         )
         .orderBy("pos")

@@ -15,7 +15,8 @@ from eventlytics.functions.numeric import pct
 from eventlytics.functions.time import DEFAULT_TZ, local_day, seconds_between
 from eventlytics.operators.analytics import daily_error_rate, daily_revenue, first_visits
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def daily_traffic(ev: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -58,7 +59,7 @@ def session_rollup(ev: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event_type") == "page_view").alias("page_views"),
             F.coalesce(
-                F.sum(F.when(F.col("event_type") == "purchase", F.col("amount").cast("bigint"))), _ZERO
+                F.sum(F.when(F.col("event_type") == "purchase", F.col("amount").cast("bigint"))), _zero()
             ).alias("purchase_amount"),
         )
         .select(
@@ -141,8 +142,8 @@ def user_rollup(ev: DataFrame) -> DataFrame:
         F.sum("events").alias("events"),
         F.count(F.lit(1)).alias("sessions"),
         F.sum("purchases").alias("purchases"),
-        F.coalesce(F.sum("pa"), _ZERO).alias("purchase_amount"),
-        F.coalesce(F.sum("ra"), _ZERO).alias("refund_amount"),
+        F.coalesce(F.sum("pa"), _zero()).alias("purchase_amount"),
+        F.coalesce(F.sum("ra"), _zero()).alias("refund_amount"),
         F.max("su").alias("signed_up"),
     )
 
@@ -163,7 +164,7 @@ def daily_metrics(ev: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         .join(money, "day", "left")
         .select(
             "day", "total", "errors", "error_rate_pct", "page_views", "visitors",
-            F.coalesce(F.col("new_visitors"), _ZERO).alias("new_visitors"),
+            F.coalesce(F.col("new_visitors"), _zero()).alias("new_visitors"),
             "purchase_amount", "refund_amount", "net_amount",
         )
         .orderBy("day")
@@ -203,7 +204,7 @@ def visitor_retention(ev: DataFrame, days: int = 7, tz: str = DEFAULT_TZ) -> Dat
             "cohort_day",
             F.col("day_offset").cast("int").alias("day_offset"),
             "cohort_size",
-            F.coalesce(F.col("users"), _ZERO).alias("users"),
+            F.coalesce(F.col("users"), _zero()).alias("users"),
         )
         .orderBy("cohort_day", "day_offset")
     )

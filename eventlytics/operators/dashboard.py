@@ -16,7 +16,8 @@ from eventlytics.functions.numeric import pct
 from eventlytics.functions.time import DEFAULT_TZ, day_bounds, hour_start, local_day, signed_amount, status_colour
 from eventlytics.operators.analytics import first_visits, top_users
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def in_range(ev: DataFrame, start: dt.datetime, end: dt.datetime, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -64,7 +65,7 @@ def kpi_new_visitors(ev: DataFrame, start: dt.datetime, end: dt.datetime) -> Dat
 def kpi_net_revenue(ev: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Purchase amounts minus refund amounts in range; 0 when there are none."""
     return in_range(ev, start, end).agg(
-        F.coalesce(F.sum(signed_amount()), _ZERO).alias("net_amount")
+        F.coalesce(F.sum(signed_amount()), _zero()).alias("net_amount")
     )
 
 
@@ -90,9 +91,9 @@ def daily_revenue_bars(
         in_range(ev, start, end, tz)
         .groupBy(local_day("event_time", tz).alias("day"))
         .agg(
-            F.coalesce(F.sum(F.when(F.col("event_type") == "purchase", F.col("amount").cast("bigint"))), _ZERO)
+            F.coalesce(F.sum(F.when(F.col("event_type") == "purchase", F.col("amount").cast("bigint"))), _zero())
             .alias("purchase_amount"),
-            F.coalesce(F.sum(F.when(F.col("event_type") == "refund", F.col("amount").cast("bigint"))), _ZERO)
+            F.coalesce(F.sum(F.when(F.col("event_type") == "refund", F.col("amount").cast("bigint"))), _zero())
             .alias("refund_amount"),
         )
         .select("day", F.date_format("day", "MM-dd").alias("day_label"), "purchase_amount", "refund_amount")
@@ -138,10 +139,10 @@ def dashboard_kpis(ev: DataFrame, start: dt.datetime, end: dt.datetime) -> DataF
         F.min(F.when(F.col("event_type") == "page_view", F.col("event_time"))).alias("first_visit"),
     )
     totals = per_user.agg(
-        F.coalesce(F.sum("n"), _ZERO).alias("total_events"),
-        F.coalesce(F.sum("e"), _ZERO).alias("errors"),
+        F.coalesce(F.sum("n"), _zero()).alias("total_events"),
+        F.coalesce(F.sum("e"), _zero()).alias("errors"),
         F.count_if(F.col("first_visit") >= F.lit(start)).alias("new_visitors"),
-        F.coalesce(F.sum("net"), _ZERO).alias("net_amount"),
+        F.coalesce(F.sum("net"), _zero()).alias("net_amount"),
     )
     rate = _error_rate(F.col("errors"), F.col("total_events"))
     return totals.select(

@@ -21,7 +21,8 @@ from eventlytics.schema import LOG_COLUMNS, STORED_EVENTS
 from eventlytics.sources.files import drop_days, file_facts, overwrite_day, read_if_exists, write_days
 from eventlytics.sources.tables import read_stored_events
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def archive_events(
@@ -73,8 +74,8 @@ def archive_verify(hot: DataFrame, archive: DataFrame) -> DataFrame:
         .agg(
             F.sum("h").alias("hot_rows"),
             F.sum("a").alias("archive_rows"),
-            F.sum(F.greatest(F.col("h") - F.col("a"), _ZERO)).alias("missing"),
-            F.sum(F.greatest(F.col("a") - F.col("h"), _ZERO)).alias("extra"),
+            F.sum(F.greatest(F.col("h") - F.col("a"), _zero())).alias("missing"),
+            F.sum(F.greatest(F.col("a") - F.col("h"), _zero())).alias("extra"),
         )
         .withColumn("ok", (F.col("missing") == 0) & (F.col("extra") == 0))
         .orderBy("event_date")
@@ -141,14 +142,14 @@ def size_report(spark: SparkSession, hot_path: str, archive: DataFrame, report_p
         .join(arch_facts, "event_date", "left")
         .select(
             "partition_name",
-            F.coalesce("hot_bytes", _ZERO).alias("hot_bytes"),
-            F.coalesce("archive_bytes", _ZERO).alias("archive_bytes"),
+            F.coalesce("hot_bytes", _zero()).alias("hot_bytes"),
+            F.coalesce("archive_bytes", _zero()).alias("archive_bytes"),
         )
     )
     total = per_day.agg(
         F.lit(None).cast("string").alias("partition_name"),
-        F.coalesce(F.sum("hot_bytes"), _ZERO).alias("hot_bytes"),
-        F.coalesce(F.sum("archive_bytes"), _ZERO).alias("archive_bytes"),
+        F.coalesce(F.sum("hot_bytes"), _zero()).alias("hot_bytes"),
+        F.coalesce(F.sum("archive_bytes"), _zero()).alias("archive_bytes"),
     ).filter(F.col("archive_bytes") > 0)
     report = (
         per_day.unionByName(total)

@@ -1,0 +1,39 @@
+"""The ordered scan equals a plain sort-and-walk, also when one group spans many partitions."""
+
+import random
+
+from eventlytics.operators.sequence import LastMatch, ordered_scan
+
+
+def brute(rows):
+    out = []
+    by_group = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        by_group.setdefault(r[0], []).append(r)
+    for g, items in by_group.items():
+        last = None
+        for i, r in enumerate(items):
+            prev = items[i - 1][3] if i else None
+            out.append((g, r[1], r[2], i + 1, prev, last))
+            if r[4]:
+                last = r[3]
+    return sorted(out)
+
+
+def test_ordered_scan_matches_brute_force(spark):
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        # One hot group holds most rows; the others are small.  Made-up values.
+        g = "hot" if rnd.random() < 0.6 else f"g{rnd.randint(0, 40):02d}"
+        rows.append((g, rnd.randint(0, 500), i, f"v{i}" if rnd.random() > 0.1 else None, rnd.random() < 0.3))
+    df = spark.createDataFrame(rows, "g string, t long, k long, val string, m boolean")
+    scanned = ordered_scan(df, ["g"], ["t", "k"], lag_cols=["val"], lasts=[LastMatch("x", "m", ("val",))],
+                           partitions=13)
+    got = sorted(tuple(r) for r in scanned.select("g", "t", "k", "seq", "prev_val", "x_val").collect())
+    assert got == brute(rows)
+
+
+def test_ordered_scan_on_empty_input(spark):
+    df = spark.createDataFrame([], "g string, t long")
+    assert ordered_scan(df, ["g"], ["t"], lag_cols=["t"], partitions=3).count() == 0
