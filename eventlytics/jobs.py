@@ -392,3 +392,59 @@ def merge_daily_metrics(spark, folder):
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     """The stored hot table at ``target``."""
     return read_stored_events(spark, target)
+
+
+# Streaming: the log read as a file stream, one micro-batch per file
+def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from eventlytics.streaming.source import read_log_stream
+
+    return read_log_stream(spark, folder, file_glob="event_log.parquet", max_files_per_trigger=1)
+
+
+def stream_ingest_events(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    base = work_dir(spark, "stream_ingest_events")
+    return streams.stream_ingest_events(spark, _log_stream(spark, folder), base + "/hot", base)
+
+
+def stream_hourly_series(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    return streams.stream_hourly_series(spark, _log_stream(spark, folder), work_dir(spark, "stream_hourly_series"))
+
+
+def stream_daily_revenue(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    return streams.stream_daily_revenue(spark, _log_stream(spark, folder), work_dir(spark, "stream_daily_revenue"))
+
+
+def stream_error_alerts(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    return streams.stream_error_alerts(spark, _log_stream(spark, folder), work_dir(spark, "stream_error_alerts"))
+
+
+def stream_session_rollup(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    return streams.stream_session_rollup(spark, _log_stream(spark, folder), work_dir(spark, "stream_session_rollup"))
+
+
+def stream_refund_match(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    return streams.stream_refund_match(spark, _log_stream(spark, folder), work_dir(spark, "stream_refund_match"))
+
+
+def stream_new_visitors(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    return streams.stream_new_visitors(spark, _log_stream(spark, folder), work_dir(spark, "stream_new_visitors"))
+
+
+def stream_dedupe_events(spark, folder):
+    from eventlytics.streaming import jobs as streams
+
+    return streams.stream_dedupe_events(spark, _log_stream(spark, folder), work_dir(spark, "stream_dedupe_events"))

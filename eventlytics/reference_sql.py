@@ -5,6 +5,7 @@ from eventlytics.operators import audit_sql as q
 from eventlytics.operators import behavior_sql as b
 from eventlytics.operators import dashboard_sql as d
 from eventlytics.plans import tables_sql as t
+from eventlytics.streaming import jobs_sql as st
 
 REFERENCE_SQL = {
     "event_type_share": a.EVENT_TYPE_SHARE_SQL,
@@ -69,4 +70,11 @@ REFERENCE_SQL = {
     "scan_history": t.SCAN_HISTORY_SQL,
     "load_and_archive": t.LOAD_AND_ARCHIVE_SQL,
     "merge_daily_metrics": t.MERGE_DAILY_METRICS_SQL,
+    "stream_ingest_events": st.STREAM_INGEST_EVENTS_SQL,
+    "stream_hourly_series": st.STREAM_HOURLY_SERIES_SQL,
+    "stream_daily_revenue": st.STREAM_DAILY_REVENUE_SQL,
+    "stream_error_alerts": st.STREAM_ERROR_ALERTS_SQL,
+    "stream_session_rollup": st.STREAM_SESSION_ROLLUP_SQL,
+    "stream_refund_match": st.STREAM_REFUND_MATCH_SQL,
+    "stream_new_visitors": st.STREAM_NEW_VISITORS_SQL,
 }
