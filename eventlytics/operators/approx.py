@@ -27,8 +27,9 @@ from eventlytics.schema import LOG_COLUMNS
 # Ship this module's task code by value, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Relative standard error of the distinct-count sketch (bounds allow 5%).
-SKETCH_RSD = 0.005
+# Relative standard error of the distinct-count sketch; the stated bounds allow 5%
+# (five standard errors), and counts of one or two are made exact below.
+SKETCH_RSD = 0.01
 
 
 def approx_distinct(c: F.Column) -> F.Column:
@@ -62,19 +63,29 @@ def approx_course_reach(ev: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def approx_column_profile(ev: DataFrame, columns=LOG_COLUMNS) -> DataFrame:
-    """Per log column: exact NULL share and estimated distinct count, in one aggregate."""
-    cols = list(columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(approx_distinct(_distinct_key(c)).alias(f"d{i}"))
-    one = ev.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"d{i}").alias("distinct_cnt"))
-        for i, c in enumerate(cols)
-    ])
-    return one.select("_rows", F.inline(rows)).select(
-        "column_name", pct(F.col("n"), F.col("_rows"), 2, 5).alias("null_pct"), "distinct_cnt"
+    """Per log column: exact NULL share and estimated distinct count.
+
+    The columns are unpivoted into (column, value) pairs inside the scan, so
+    one sketch per column is grouped by column name instead of eight sketches
+    sitting side by side in a single aggregation buffer.
+    """
+    return column_sketch(ev, list(columns)).select(
+        "column_name", pct(F.col("nulls"), F.col("rows"), 2, 5).alias("null_pct"), "distinct_cnt"
+    ).orderBy("pos").drop("pos")
+
+
+def column_sketch(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: position, name, rows, NULL count (exact) and estimated distinct count."""
+    pairs = df.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), _distinct_key(c).alias("v"))
+            for i, c in enumerate(columns)
+        ]))
+    )
+    return pairs.groupBy("pos", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("v").isNull()).alias("nulls"),
+        approx_distinct(F.col("v")).alias("distinct_cnt"),
     )
 
 

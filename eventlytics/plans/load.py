@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlytics.functions.time import DEFAULT_TZ, day_start, partition_name
-from eventlytics.operators.approx import approx_distinct
+from eventlytics.operators.approx import column_sketch
 from eventlytics.operators.validate import invalid_events, stored_rows, validate_events, valid_events
 from eventlytics.sources.files import (
     file_facts,
@@ -87,18 +87,8 @@ def table_stats(spark: SparkSession, target: str) -> DataFrame:
     """
     stored = read_stored_events(spark, target)
     cols = list(LOG_COLUMNS) + ["event_date"]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        value = F.unix_micros(F.col(c)).cast("string") if c == "event_time" else F.col(c).cast("string")
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), approx_distinct(value).alias(f"d{i}")]
-    one = stored.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                 F.col(f"d{i}").alias("distinct_count"))
-        for i, c in enumerate(cols)
-    ])
-    stats = one.select(F.col("_rows").alias("rows"), F.inline(rows)).select(
-        "column_name", "rows", "null_count", "distinct_count"
+    stats = column_sketch(stored, cols).select(
+        "column_name", "rows", F.col("nulls").alias("null_count"), F.col("distinct_cnt").alias("distinct_count")
     )
     stats.coalesce(1).write.mode("overwrite").parquet(stats_path(target))
     return spark.read.parquet(stats_path(target))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -219,33 +220,52 @@ def stream_new_visitors(spark: SparkSession, stream: DataFrame, out: str, tz: st
 _HOUR_US = 3_600_000_000
 
 
-def _dedupe_group(key, batches, state):
-    """Keep a row unless a kept copy of its id arrived within the hour before it (or at the same time)."""
-    if state.hasTimedOut:
+def _dedupe_bucket(key, batches, state):
+    """De-duplicate the rows of one hash bucket of event ids against the bucket's state.
+
+    State: the ids kept within the last hour of arrivals and, for each, the
+    arrival time of its last kept copy.  A row is kept unless its id has a kept
+    copy that arrived at most an hour before it (or at the same time).  Ids with
+    one row and no state are kept without a walk; only repeated ids are walked
+    in arrival order.
+    """
+    parts = list(batches)
+    pdf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+    ids, lasts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+    last = dict(zip(ids, lasts))
+    if len(pdf):
+        pdf = pdf.sort_values(["event_id", "_arrival_us", "_event_us"], kind="stable").reset_index(drop=True)
+        eid = pdf["event_id"]
+        arrival = pdf["_arrival_us"].to_numpy()
+        simple = ~eid.duplicated(keep=False) & ~eid.isin(list(last))
+        keep = simple.to_numpy().copy()
+        for i in np.flatnonzero(~keep):
+            prev = last.get(eid.iat[i])
+            if prev is None or arrival[i] - prev > _HOUR_US:
+                keep[i] = True
+                last[eid.iat[i]] = int(arrival[i])
+        for i in np.flatnonzero(simple.to_numpy()):
+            last[eid.iat[i]] = int(arrival[i])
+        kept = pdf[keep]
+        if len(kept):
+            yield kept.drop(columns=["_arrival_us", "_event_us", "_bucket"])
+    horizon = state.getCurrentWatermarkMs() * 1000 - _HOUR_US
+    live = {k: v for k, v in last.items() if v >= horizon}
+    if live:
+        state.update((list(live.keys()), list(live.values())))
+    elif state.exists:
         state.remove()
-        return
-    last = state.get[0] if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_arrival_us", "_event_us"], kind="stable")
-    keep = []
-    for t in pdf["_arrival_us"].tolist():
-        if last is None or t - last > _HOUR_US:
-            keep.append(True)
-            last = t
-        else:
-            keep.append(False)
-    state.update((int(last),))
-    state.setTimeoutTimestamp(int(last // 1000) + _HOUR_US // 1000 + 1)
-    kept = pdf[keep]
-    if len(kept):
-        yield kept.drop(columns=["_arrival_us", "_event_us"])
-
-
-def stream_dedupe_events(spark: SparkSession, stream: DataFrame, out: str, window_hours: int = 1) -> DataFrame:
+
+
+def stream_dedupe_events(
+    spark: SparkSession, stream: DataFrame, out: str, window_hours: int = 1, buckets: int = 1024
+) -> DataFrame:
     """Pass valid rows on without redeliveries: drop a row whose id was kept within the previous hour.
 
-    The state per event id is the arrival time of its last kept copy; it
-    expires once the arrival watermark is an hour past it, so the state holds
-    only ids seen in the last hour.  Kept rows go to an exactly-once file sink.
+    State is keyed by a fixed hash bucket of the event id (``buckets`` must stay
+    the same across restarts), so each call handles many ids with vectorized
+    pandas.  Each bucket remembers only ids kept within the last hour of the
+    arrival watermark.  Kept rows go to an exactly-once file sink.
     """
     if window_hours != 1:
         raise ValueError("the de-duplication window is one hour")
@@ -253,14 +273,15 @@ def stream_dedupe_events(spark: SparkSession, stream: DataFrame, out: str, windo
         _valid(stream)
         .withColumn("_arrival_us", F.unix_micros("ingested_at"))
         .withColumn("_event_us", F.unix_micros("event_time"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
         .withWatermark("ingested_at", "1 hour")
     )
-    kept = rows.groupBy("event_id").applyInPandasWithState(
-        _dedupe_group,
+    kept = rows.groupBy("_bucket").applyInPandasWithState(
+        _dedupe_bucket,
         outputStructType=RAW_EVENTS,
-        stateStructType="last_kept long",
+        stateStructType="ids array<string>, lasts array<long>",
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     run_available(
         kept.writeStream.format("parquet").option("path", f"{out}/kept").outputMode("append"),
