@@ -8,7 +8,7 @@ from eventlytics.reference_sql import REFERENCE_SQL
 
 
 def job_for(name):
-    return getattr(jobs, name, None) or getattr(jobs, f"{name}_job")
+    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
