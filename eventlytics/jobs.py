@@ -231,6 +231,10 @@ def daily_metrics(spark, folder):
     return behavior.daily_metrics(_valid(spark, folder))
 
 
+def rolling_active_users(spark, folder):
+    return behavior.rolling_active_users(_valid(spark, folder))
+
+
 def visitor_retention(spark, folder):
     return behavior.visitor_retention(_valid(spark, folder))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlytics.functions.numeric import pct
 from eventlytics.functions.time import DEFAULT_TZ, local_day, seconds_between
-from eventlytics.operators.analytics import daily_error_rate, daily_revenue, first_visits
+from eventlytics.operators.analytics import first_visits
 
 def _zero() -> F.Column:
     return F.lit(0).cast("bigint")
@@ -151,21 +151,35 @@ def user_rollup(ev: DataFrame) -> DataFrame:
 def daily_metrics(ev: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One table of daily business metrics per business day with rows.
 
-    Built from the same definitions as the single-metric queries, joined on
-    the day (one row per day on every side).
+    Two passes instead of one per metric: a (day, user) aggregate carries the
+    counts, amounts and page-view flag (so visitors are a count of flagged
+    users), and a per-user aggregate finds first visits.  The two meet on the
+    day, one row per day on each side.
     """
-    rate = daily_error_rate(ev, tz)
-    traffic = daily_traffic(ev, tz).select("day", "page_views", "visitors")
-    new = _new_visitors_by_day(ev, tz)
-    money = daily_revenue(ev, tz)
+    amount = F.col("amount").cast("bigint")
+    t = F.col("event_type")
+    per_user = ev.groupBy(local_day("event_time", tz).alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(t == "error").alias("e"),
+        F.count_if(t == "page_view").alias("pv"),
+        F.sum(F.when(t == "purchase", amount)).alias("pa"),
+        F.sum(F.when(t == "refund", amount)).alias("ra"),
+    )
+    days = per_user.groupBy("day").agg(
+        F.sum("n").alias("total"),
+        F.sum("e").alias("errors"),
+        F.sum("pv").alias("page_views"),
+        F.count_if(F.col("pv") > 0).alias("visitors"),
+        F.coalesce(F.sum("pa"), _zero()).alias("purchase_amount"),
+        F.coalesce(F.sum("ra"), _zero()).alias("refund_amount"),
+    )
     return (
-        rate.join(traffic, "day", "left")
-        .join(new, "day", "left")
-        .join(money, "day", "left")
+        days.join(_new_visitors_by_day(ev, tz), "day", "left")
         .select(
-            "day", "total", "errors", "error_rate_pct", "page_views", "visitors",
-            F.coalesce(F.col("new_visitors"), _zero()).alias("new_visitors"),
-            "purchase_amount", "refund_amount", "net_amount",
+            "day", "total", "errors", pct(F.col("errors"), F.col("total"), 2, 5).alias("error_rate_pct"),
+            "page_views", "visitors", F.coalesce(F.col("new_visitors"), _zero()).alias("new_visitors"),
+            "purchase_amount", "refund_amount",
+            (F.col("purchase_amount") - F.col("refund_amount")).alias("net_amount"),
         )
         .orderBy("day")
     )
@@ -315,3 +329,21 @@ def refund_match(ev: DataFrame, min_lag_hours: int = 1, max_lag_hours: int = 72)
         F.lit("unmatched").alias("status"),
     )
     return matched.unionByName(no_course)
+
+
+def rolling_active_users(ev: DataFrame, days: int = 7, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per business day with rows: distinct users with any row in the trailing ``days`` days.
+
+    Rows are first reduced to distinct (user, day) pairs; each pair then
+    stands for the ``days`` report days whose window holds it, and those are
+    de-duplicated per (report day, user) before counting, so the work grows
+    with active user-days, never with one user's rows.
+    """
+    active = ev.select("user_id", local_day("event_time", tz).alias("active_day")).distinct()
+    report_days = active.select(F.col("active_day").alias("day")).distinct()
+    spread = active.select(
+        "user_id",
+        F.explode(F.sequence(F.col("active_day"), F.date_add("active_day", days - 1))).alias("day"),
+    ).distinct()
+    counts = spread.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
+    return report_days.join(counts, "day").orderBy("day")

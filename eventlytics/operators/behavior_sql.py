@@ -119,3 +119,12 @@ SELECT o.cohort_day, o.day_offset, o.cohort_size, coalesce(b.users, 0) AS users
 FROM o LEFT JOIN b ON b.cohort_day = o.cohort_day AND b.day_offset = o.day_offset
 ORDER BY 1, 2
 """
+
+ROLLING_ACTIVE_USERS_SQL = f"""
+WITH {VALID_CTE_SQL},
+a AS (SELECT DISTINCT user_id, {_DAY} AS active_day FROM v),
+d AS (SELECT DISTINCT active_day AS day FROM a)
+SELECT d.day, count(DISTINCT a.user_id) AS active_users
+FROM d JOIN a ON a.active_day BETWEEN d.day - 6 AND d.day
+GROUP BY d.day ORDER BY d.day
+"""

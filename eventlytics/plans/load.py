@@ -40,6 +40,11 @@ def stats_path(target: str) -> str:
     return target.rstrip("/") + "/_column_stats"
 
 
+def summary_path(target: str) -> str:
+    """Where a load into ``target`` reports its row count and time span (ignored by readers)."""
+    return target.rstrip("/") + "/_load_summary"
+
+
 def partition_calendar(ev: DataFrame, tz: str = DEFAULT_TZ, day_col: str | None = None) -> DataFrame:
     """Every business day from the first to the last row, empty days included.
 
@@ -122,6 +127,7 @@ def load_events(
         return _empty(spark)
     if with_stats:
         table_stats(spark, target)
+    load_summary(read_stored_events(spark, target)).write.mode("overwrite").json(summary_path(target))
     return day_counts(spark, target)
 
 

@@ -41,6 +41,7 @@ REFERENCE_SQL = {
     "user_rollup": b.USER_ROLLUP_SQL,
     "daily_metrics": b.DAILY_METRICS_SQL,
     "visitor_retention": b.VISITOR_RETENTION_SQL,
+    "rolling_active_users": b.ROLLING_ACTIVE_USERS_SQL,
     "duplicate_actions": q.DUPLICATE_ACTIONS_SQL,
     "price_audit": q.PRICE_AUDIT_SQL,
     "field_audit": q.FIELD_AUDIT_SQL,

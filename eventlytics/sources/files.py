@@ -64,6 +64,7 @@ def write_days(
         .repartitionByRange(n, "event_date", "event_time")
         .sortWithinPartitions("event_date", "event_time")
         .write.option("compression", compression)
+        .option("parquet.enable.dictionary", "true")
         .partitionBy("event_date")
     )
     if mode == "overwrite":

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from golden import golden_courses, golden_log, kst
@@ -140,3 +142,21 @@ def test_course_merge_is_insert_if_absent_and_idempotent(spark, scratch):
     assert merged["c0009"].title == "First copy" and " c0009" in merged and "c0010" not in merged
     again = multiset(merge_courses(spark, catalogue, updates))
     assert again == sorted(tuple(r) for r in merged.values())
+
+
+def test_scan_fails_on_a_missing_or_retyped_column(spark, scratch):
+    raw = golden_log(spark)
+    raw.drop("amount").write.parquet(f"{scratch}/missing")
+    raw.withColumn("amount", F.col("amount").cast("string")).write.parquet(f"{scratch}/retyped")
+    for name in ("missing", "retyped"):
+        with pytest.raises(ValueError):
+            load.scan_events(spark, f"{scratch}/{name}").collect()
+    raw.write.parquet(f"{scratch}/good")
+    assert load.scan_events(spark, f"{scratch}/good", D(2024, 3, 2)).count() == 7
+
+
+def test_load_writes_its_summary(spark, scratch):
+    target = f"{scratch}/hot"
+    load.load_events(spark, golden_log(spark), target, with_stats=False)
+    summary = spark.read.json(load.summary_path(target)).collect()[0]
+    assert summary.total == 16
