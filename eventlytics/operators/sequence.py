@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlytics.session import ensure_checkpoint_dir
@@ -185,6 +186,10 @@ def ordered_scan(
     group_cols, lag_cols, lasts = list(group_cols), list(lag_cols), list(lasts)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group_cols + list(order_cols)
+    # Instants travel through pandas as epoch microseconds: pandas would hold them
+    # as local wall-clock times, which are ambiguous around daylight-saving changes.
+    instants = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    df = df.select(*[F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in df.columns])
     sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint()
     schema = sorted_rows.schema
     summary_schema = _summary_schema(schema, group_cols, lag_cols, lasts)
@@ -235,4 +240,8 @@ def ordered_scan(
                 res[k] = v
             yield res[names]
 
-    return sorted_rows.mapInPandas(scan, out_schema)
+    scanned = sorted_rows.mapInPandas(scan, out_schema)
+    derived = {f"prev_{c}": c for c in lag_cols}
+    derived.update({f"{spec.name}_{v}": v for spec in lasts for v in spec.values})
+    back = set(instants) | {name for name, src in derived.items() if src in instants}
+    return scanned.select(*[F.timestamp_micros(c).alias(c) if c in back else F.col(c) for c in scanned.columns])

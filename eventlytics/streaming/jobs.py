@@ -248,7 +248,7 @@ def _dedupe_bucket(key, batches, state):
             last[eid.iat[i]] = int(arrival[i])
         kept = pdf[keep]
         if len(kept):
-            yield kept.drop(columns=["_arrival_us", "_event_us", "_bucket"])
+            yield kept.drop(columns=["_bucket", "ingested_at"])
     horizon = state.getCurrentWatermarkMs() * 1000 - _HOUR_US
     live = {k: v for k, v in last.items() if v >= horizon}
     if live:
@@ -269,22 +269,34 @@ def stream_dedupe_events(
     """
     if window_hours != 1:
         raise ValueError("the de-duplication window is one hour")
+    # Instants cross into pandas as epoch microseconds, never as local wall-clock times.
+    plain = [c for c in LOG_COLUMNS if c != "event_time"]
     rows = (
         _valid(stream)
-        .withColumn("_arrival_us", F.unix_micros("ingested_at"))
-        .withColumn("_event_us", F.unix_micros("event_time"))
-        .withColumn("_bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
         .withWatermark("ingested_at", "1 hour")
+        .select(
+            *plain,
+            F.unix_micros("event_time").alias("_event_us"),
+            F.unix_micros("ingested_at").alias("_arrival_us"),
+            F.pmod(F.xxhash64("event_id"), F.lit(buckets)).alias("_bucket"),
+            "ingested_at",
+        )
     )
+    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_EVENTS.fields
+                           if f.name in plain) + ", _event_us long, _arrival_us long"
     kept = rows.groupBy("_bucket").applyInPandasWithState(
         _dedupe_bucket,
-        outputStructType=RAW_EVENTS,
+        outputStructType=out_schema,
         stateStructType="ids array<string>, lasts array<long>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    restored = kept.select(
+        *[F.timestamp_micros("_event_us").alias(c) if c == "event_time" else F.col(c) for c in LOG_COLUMNS],
+        F.timestamp_micros("_arrival_us").alias("ingested_at"),
+    )
     run_available(
-        kept.writeStream.format("parquet").option("path", f"{out}/kept").outputMode("append"),
+        restored.writeStream.format("parquet").option("path", f"{out}/kept").outputMode("append"),
         f"{out}/_checkpoint",
     )
     return spark.read.schema(RAW_EVENTS).parquet(f"{out}/kept")
