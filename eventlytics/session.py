@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC session time (results never depend on
-# it, but zoneless inputs would), adaptive execution with skew handling, and
-# Parquet timestamps with min/max statistics.
+# it, but zoneless inputs would), adaptive execution with skew handling,
+# Parquet timestamps with min/max statistics, Arrow transfer for pandas tasks
+# and cleanup of checkpoints.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpointed copies (ordered scans write one) once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
