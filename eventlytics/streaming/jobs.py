@@ -12,6 +12,7 @@ refund only once every purchase that could match it must have arrived.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import numpy as np
@@ -303,7 +304,8 @@ def stream_dedupe_events(
 
 
 def stream_refund_match(
-    spark: SparkSession, stream: DataFrame, out: str, max_delay_hours: int = 24, flush: bool = True
+    spark: SparkSession, stream: DataFrame, out: str, max_delay_hours: int = 24, flush: bool = True,
+    tz: str = DEFAULT_TZ,
 ) -> DataFrame:
     """Match refunds to purchases as both arrive; a refund is decided once its candidates are in.
 
@@ -311,23 +313,34 @@ def stream_refund_match(
     time.  A candidate purchase is at most an hour before the refund, so it has
     arrived by ``refund time + 23 h``; once the arrival clock passes that, the
     refund is matched (with the same rules as ``refund_match``) and written
-    once.  Each micro-batch stores its taking-part rows and the refunds that
-    became decidable; with ``flush`` the refunds still waiting when the input
-    is exhausted are decided at the end.
+    once.  Taking-part rows are stored by business day, and each micro-batch
+    reads back only the days its refunds and their 72-hour windows can reach.
+    With ``flush`` the refunds still waiting when the input is exhausted are
+    decided at the end.
     """
     wait = max_delay_hours - 1
+    reach = dt.timedelta(hours=max_delay_hours + 72 + 24)
+
+    def stored_since(clock) -> DataFrame:
+        stored = spark.read.parquet(f"{out}/money")
+        if clock is None:
+            return stored
+        return stored.filter(F.col("event_date") >= F.lit((clock - reach).date()))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         clock = df.agg(F.max("ingested_at")).first()[0]
+        spark.createDataFrame([(clock,)], "c timestamp").write.mode("overwrite").parquet(
+            f"{out}/clock/batch_id={batch_id}")
         money = _valid(df).filter(
             F.col("event_type").isin("purchase", "refund")
             & (F.col("ingested_at") <= F.col("event_time") + _hours(max_delay_hours))
-        ).select(*LOG_COLUMNS, F.monotonically_increasing_id().alias("_row"), F.lit(clock).alias("_clock"))
-        write_batch(money, f"{out}/money", batch_id)
-        stored = spark.read.parquet(f"{out}/money").filter(F.col("batch_id") <= batch_id)
-        clocks = stored.groupBy("batch_id").agg(F.max("_clock").alias("c"))
+        ).select(*LOG_COLUMNS, local_day("event_time", tz).alias("event_date"), F.lit(batch_id).alias("batch_id"))
+        (money.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date", "batch_id").parquet(f"{out}/money"))
+        clocks = spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") <= batch_id)
         now = clocks.agg(F.max("c")).first()[0]
         before = clocks.filter(F.col("batch_id") < batch_id).agg(F.max("c")).first()[0]
+        stored = stored_since(before).filter(F.col("batch_id") <= batch_id)
         write_batch(_decide(stored, now, before, batch_id, wait), f"{out}/matches", batch_id)
 
     run_available(stream.writeStream.foreachBatch(on_batch), f"{out}/_checkpoint")
@@ -335,11 +348,9 @@ def stream_refund_match(
               "status string")
     matches = read_batches(spark, f"{out}/matches")
     decided = spark.createDataFrame([], schema) if matches is None else matches.drop("batch_id")
-    if flush:
-        stored = read_batches(spark, f"{out}/money")
-        if stored is not None:
-            now = stored.agg(F.max("_clock")).first()[0]
-            decided = decided.unionByName(_decide(stored, None, now, None, wait))
+    if flush and read_batches(spark, f"{out}/clock") is not None:
+        now = spark.read.parquet(f"{out}/clock").agg(F.max("c")).first()[0]
+        decided = decided.unionByName(_decide(stored_since(now), None, now, None, wait))
     return decided
 
 
