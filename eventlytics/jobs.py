@@ -104,6 +104,10 @@ def top_courses(spark, folder):
     return analytics.top_courses(_valid(spark, folder), _courses(spark, folder))
 
 
+def weekday_hour_profile(spark, folder):
+    return analytics.weekday_hour_profile(_valid(spark, folder))
+
+
 def recent_event_count(spark, folder):
     return analytics.recent_event_count(_valid(spark, folder), RECENT_NOW, RECENT_DAYS)
 

@@ -240,3 +240,19 @@ def course_conversion(ev: DataFrame, courses: DataFrame) -> DataFrame:
         .withColumn("enroll_to_purchase_pct", pct(F.col("purchases"), F.col("enrolls"), 1, 7))
         .orderBy("course_id")
     )
+
+
+def weekday_hour_profile(ev: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Rows per local weekday (1 = Monday .. 7 = Sunday) and hour of the day, all weeks pooled.
+
+    The daily traffic curve split by weekday: one aggregate with at most 168 groups.
+    """
+    local = F.convert_timezone(None, F.lit(tz), F.col("event_time"))
+    return (
+        ev.groupBy(
+            (F.pmod(F.dayofweek(local) + 5, F.lit(7)) + 1).cast("int").alias("weekday"),
+            F.hour(local).alias("hour_of_day"),
+        )
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .orderBy("weekday", "hour_of_day")
+    )

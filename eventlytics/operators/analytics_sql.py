@@ -116,3 +116,10 @@ SELECT course_id, views, enrolls, purchases, refunds, gross_amount, refund_amoun
        {pct_sql('purchases', 'enrolls', 1, 7)} AS enroll_to_purchase_pct
 FROM j ORDER BY course_id
 """
+
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+WITH {VALID_CTE_SQL}
+SELECT CAST(isodow(timezone('Asia/Seoul', event_time)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('Asia/Seoul', event_time)) AS INTEGER) AS hour_of_day, count(*) AS cnt
+FROM v GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -11,6 +11,7 @@ REFERENCE_SQL = {
     "event_type_share": a.EVENT_TYPE_SHARE_SQL,
     "top_users": a.TOP_USERS_SQL,
     "hour_of_day_profile": a.HOUR_OF_DAY_PROFILE_SQL,
+    "weekday_hour_profile": a.WEEKDAY_HOUR_PROFILE_SQL,
     "daily_error_rate": a.DAILY_ERROR_RATE_SQL,
     "daily_revenue": a.DAILY_REVENUE_SQL,
     "daily_new_visitors": a.DAILY_NEW_VISITORS_SQL,
