@@ -18,7 +18,7 @@ from eventlytics.functions.time import DEFAULT_TZ, partition_name
 from eventlytics.operators.dashboard import in_range
 from eventlytics.plans.load import LOAD_OUTPUT, partition_calendar
 from eventlytics.schema import LOG_COLUMNS, STORED_EVENTS
-from eventlytics.sources.files import drop_days, file_facts, overwrite_day, read_if_exists, write_days
+from eventlytics.sources.files import drop_days, file_facts, overwrite_day, read_if_exists, run_folder, write_days
 from eventlytics.sources.tables import read_stored_events
 
 def _zero() -> F.Column:
@@ -131,7 +131,8 @@ def size_report(spark: SparkSession, hot_path: str, archive: DataFrame, report_p
     Days are the calendar of the hot table.  ``ratio`` is hot over archive
     bytes (0 when the archive has none); the total row (``partition_name``
     NULL) is a ratio of sums and is left out when the archive total is 0.  The
-    report, one line per row, is also written as text to ``report_path``.
+    report, one line per row, is also written as text to a new run folder
+    under ``report_path``.
     """
     hot = read_stored_events(spark, hot_path)
     hot_facts = file_facts(hot).select(F.col("day").alias("event_date"), F.col("bytes").alias("hot_bytes"))
@@ -172,7 +173,7 @@ def size_report(spark: SparkSession, hot_path: str, archive: DataFrame, report_p
             ).alias("value"),
             F.monotonically_increasing_id().alias("_order"),
         )
-        lines.coalesce(1).sortWithinPartitions("_order").select("value").write.mode("overwrite").text(report_path)
+        lines.coalesce(1).sortWithinPartitions("_order").select("value").write.text(run_folder(report_path))
     return result
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlytics.operators.catalog import new_courses
 from eventlytics.operators.validate import validate_courses
+from eventlytics.sources.files import run_folder
 from eventlytics.sources.tables import read_courses
 
 
@@ -22,7 +23,7 @@ def merge_courses(spark: SparkSession, catalogue: str, updates: DataFrame) -> Da
     and appends nothing.  Invalid batch rows are written to
     :func:`course_quarantine_path` with their rules.
     """
-    validate_courses(updates).write.mode("overwrite").parquet(course_quarantine_path(catalogue))
+    validate_courses(updates).write.parquet(run_folder(course_quarantine_path(catalogue)))
     stored = read_courses(spark, catalogue)
     additions = new_courses(stored, updates)
     additions.coalesce(1).write.mode("append").parquet(catalogue)

@@ -22,6 +22,8 @@ from eventlytics.sources.files import (
     holds_events,
     overwrite_day,
     read_if_exists,
+    read_latest_run,
+    run_folder,
     write_days,
 )
 from eventlytics.sources.tables import read_stored_events
@@ -88,20 +90,22 @@ def table_stats(spark: SparkSession, target: str) -> DataFrame:
 
     Row and NULL counts are exact; distinct counts come from a sketch.  One
     aggregate over the table; the nine result rows are written next to the
-    data (in a folder readers skip) so later queries can read them.
+    data (in a folder readers skip), one new folder per refresh, so later
+    queries can read the latest.
     """
     stored = read_stored_events(spark, target)
     cols = list(LOG_COLUMNS) + ["event_date"]
     stats = column_sketch(stored, cols).select(
         "column_name", "rows", F.col("nulls").alias("null_count"), F.col("distinct_cnt").alias("distinct_count")
     )
-    stats.coalesce(1).write.mode("overwrite").parquet(stats_path(target))
-    return spark.read.parquet(stats_path(target))
+    folder = run_folder(stats_path(target))
+    stats.coalesce(1).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def read_table_stats(spark: SparkSession, target: str) -> DataFrame:
-    """The statistics stored by :func:`table_stats`."""
-    return spark.read.parquet(stats_path(target))
+    """The latest statistics stored by :func:`table_stats`."""
+    return read_latest_run(spark, stats_path(target))
 
 
 def _empty(spark: SparkSession) -> DataFrame:
@@ -121,13 +125,13 @@ def load_events(
     """
     if holds_events(spark, target):
         return _empty(spark)
-    invalid_events(raw).write.mode("overwrite").parquet(quarantine_path(target))
+    invalid_events(raw).write.parquet(run_folder(quarantine_path(target)))
     write_days(stored_rows(raw, tz), target)
     if read_if_exists(spark, target) is None:
         return _empty(spark)
     if with_stats:
         table_stats(spark, target)
-    load_summary(read_stored_events(spark, target)).write.mode("overwrite").json(summary_path(target))
+    load_summary(read_stored_events(spark, target)).write.json(run_folder(summary_path(target)))
     return day_counts(spark, target)
 
 
@@ -143,7 +147,7 @@ def load_events_atomic(spark: SparkSession, raw: DataFrame, target: str, tz: str
         return _empty(spark)
     violations = validate_events(raw)
     if not violations.isEmpty():
-        violations.write.mode("overwrite").parquet(quarantine_path(target))
+        violations.write.parquet(run_folder(quarantine_path(target)))
         return _empty(spark)
     staging = target.rstrip("/") + f"._staging-{uuid.uuid4().hex}"
     write_days(stored_rows(raw, tz), staging)

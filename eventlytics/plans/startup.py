@@ -16,7 +16,7 @@ from eventlytics.operators import analytics
 from eventlytics.plans.archive import archive_events, size_report
 from eventlytics.plans.catalog import merge_courses
 from eventlytics.plans.load import load_events, load_summary, partition_calendar
-from eventlytics.sources.files import holds_events
+from eventlytics.sources.files import holds_events, run_folder
 from eventlytics.sources.tables import read_stored_events
 
 
@@ -41,8 +41,8 @@ def load_and_archive(
         merge_courses(spark, catalogue, updates)
         load_events(spark, raw, hot_path, tz)
         hot = read_stored_events(spark, hot_path)
-        load_summary(hot).write.mode("overwrite").json(f"{report_dir}/load_summary")
-        analytics.event_type_share(hot).coalesce(1).write.mode("overwrite").json(f"{report_dir}/event_type_share")
+        load_summary(hot).write.json(run_folder(f"{report_dir}/load_summary"))
+        analytics.event_type_share(hot).coalesce(1).write.json(run_folder(f"{report_dir}/event_type_share"))
     hot = read_stored_events(spark, hot_path)
     archive_events(spark, hot, archive_path)
     archived = read_stored_events(spark, archive_path)

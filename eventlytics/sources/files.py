@@ -19,6 +19,19 @@ from pyspark.sql import functions as F
 from eventlytics.schema import LOG_COLUMNS, STORED_EVENTS
 
 
+def run_folder(base: str) -> str:
+    """A new folder for one run's output under ``base``; earlier runs' output is kept."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{base.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def read_latest_run(spark: SparkSession, base: str) -> DataFrame:
+    """The output of the most recent run written under ``base`` by :func:`run_folder`."""
+    runs = spark.read.parquet(base)
+    latest = runs.agg(F.max("run")).first()[0]
+    return runs.filter(F.col("run") == latest).drop("run")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The day-partitioned table at ``path``, or None when nothing is there."""
     try:

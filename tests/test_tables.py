@@ -111,7 +111,7 @@ def test_size_report_text(spark, scratch):
     assert [r.partition_name for r in got] == ["events_20240301", "events_20240302", "events_20240303",
                                                "events_20240304", None]
     assert got[2].hot_bytes == 0 and got[2].ratio == 0.0
-    lines = spark.read.text(f"{scratch}/report").collect()
+    lines = spark.read.text(f"{scratch}/report/*").collect()
     assert len(lines) == 5 and lines[-1].value.startswith("TOTAL")
 
 
@@ -158,5 +158,5 @@ def test_scan_fails_on_a_missing_or_retyped_column(spark, scratch):
 def test_load_writes_its_summary(spark, scratch):
     target = f"{scratch}/hot"
     load.load_events(spark, golden_log(spark), target, with_stats=False)
-    summary = spark.read.json(load.summary_path(target)).collect()[0]
+    summary = spark.read.json(load.summary_path(target) + "/*").collect()[0]
     assert summary.total == 16
