@@ -85,13 +85,14 @@ def load_summary(ev: DataFrame) -> DataFrame:
     )
 
 
-def table_stats(spark: SparkSession, target: str) -> DataFrame:
+def table_stats(spark: SparkSession, target: str, table_name: str | None = None) -> DataFrame:
     """Compute and store per-column statistics of the stored table at ``target``.
 
     Row and NULL counts are exact; distinct counts come from a sketch.  One
     aggregate over the table; the nine result rows are written next to the
     data (in a folder readers skip), one new folder per refresh, so later
-    queries can read the latest.
+    queries can read the latest.  With ``table_name`` the table is also registered in the
+    session catalog and analysed, so the cost-based optimizer sees its statistics.
     """
     stored = read_stored_events(spark, target)
     cols = list(LOG_COLUMNS) + ["event_date"]
@@ -100,9 +101,26 @@ def table_stats(spark: SparkSession, target: str) -> DataFrame:
     )
     folder = run_folder(stats_path(target))
     stats.coalesce(1).write.parquet(folder)
+    if table_name is not None:
+        register_table(spark, target, table_name)
+        spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
     return spark.read.parquet(folder)
 
 
+def register_table(spark: SparkSession, target: str, table_name: str) -> None:
+    """Register the day-partitioned table at ``target`` in the session catalog under ``table_name``.
+
+    An external table: dropping the name later leaves the files alone.  Its
+    day partitions are discovered from the folders.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_EVENTS.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table_name} ({cols}) USING parquet "
+        f"PARTITIONED BY (event_date) LOCATION '{target}'"
+    )
+    spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
+
+
 def read_table_stats(spark: SparkSession, target: str) -> DataFrame:
     """The latest statistics stored by :func:`table_stats`."""
     return read_latest_run(spark, stats_path(target))

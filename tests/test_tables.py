@@ -160,3 +160,15 @@ def test_load_writes_its_summary(spark, scratch):
     load.load_events(spark, golden_log(spark), target, with_stats=False)
     summary = spark.read.json(load.summary_path(target) + "/*").collect()[0]
     assert summary.total == 16
+
+
+def test_catalog_statistics(spark, scratch):
+    target = f"{scratch}/hot"
+    load.load_events(spark, golden_log(spark), target, with_stats=False)
+    load.table_stats(spark, target, table_name="hot_events_stats_test")
+    try:
+        described = {r[0]: r[1] for r in spark.sql("DESCRIBE EXTENDED hot_events_stats_test user_id").collect()}
+        assert described["distinct_count"] == "3" and described["num_nulls"] == "0"
+        assert spark.table("hot_events_stats_test").count() == 16
+    finally:
+        spark.sql("DROP TABLE IF EXISTS hot_events_stats_test")
