@@ -60,7 +60,7 @@ def file_facts(df: DataFrame, day_col: str = "event_date") -> DataFrame:
 def write_days(
     df: DataFrame,
     path: str,
-    files_per_task_range: int | None = None,
+    partitions: int | None = None,
     mode: str = "append",
     compression: str = "snappy",
 ) -> None:
@@ -68,14 +68,17 @@ def write_days(
 
     Rows are range-partitioned on (event_date, event_time), so a large day is
     split over many tasks and files, each covering its own slice of the day in
-    time order; no task ever holds more than its range.  ``mode="overwrite"``
-    replaces only the days present in ``df`` (dynamic partition overwrite).
+    time order; no task ever holds more than its range.  Without an explicit
+    ``partitions`` count, adaptive execution sizes the ranges by bytes
+    (neighbouring small ranges are merged, so files stay disjoint and sorted).
+    ``mode="overwrite"`` replaces only the days present in ``df`` (dynamic
+    partition overwrite).
     """
-    n = files_per_task_range or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(*LOG_COLUMNS, "event_date")
+    ranged = (rows.repartitionByRange(partitions, "event_date", "event_time") if partitions
+              else rows.repartitionByRange("event_date", "event_time"))
     writer = (
-        df.select(*LOG_COLUMNS, "event_date")
-        .repartitionByRange(n, "event_date", "event_time")
-        .sortWithinPartitions("event_date", "event_time")
+        ranged.sortWithinPartitions("event_date", "event_time")
         .write.option("compression", compression)
         .option("parquet.enable.dictionary", "true")
         .partitionBy("event_date")
