@@ -164,3 +164,20 @@ def hourly_error_status(ev: DataFrame, start: dt.datetime, end: dt.datetime) ->
         .select("time", "errors", "total", rate.alias("error_rate_pct"), status_colour(rate).alias("status"))
         .orderBy("time")
     )
+
+
+def dashboard(ev: DataFrame, start: dt.datetime, end: dt.datetime) -> dict[str, DataFrame]:
+    """Every tile and chart of one dashboard refresh for ``[start, end]``, by name."""
+    return {
+        "kpi_total_events": kpi_total_events(ev, start, end),
+        "kpi_error_rate": kpi_error_rate(ev, start, end),
+        "kpi_new_visitors": kpi_new_visitors(ev, start, end),
+        "kpi_net_revenue": kpi_net_revenue(ev, start, end),
+        "hourly_series": hourly_series(ev, start, end),
+        "daily_revenue_bars": daily_revenue_bars(ev, start, end),
+        "event_type_counts": event_type_counts(ev, start, end),
+        "top_users_in_range": top_users_in_range(ev, start, end),
+        "error_rate_status": error_rate_status(ev, start, end),
+        "hourly_error_status": hourly_error_status(ev, start, end),
+        "dashboard_kpis": dashboard_kpis(ev, start, end),
+    }

@@ -90,3 +90,10 @@ def test_refund_window_bounds(spark):
     ev = spark.createDataFrame(made, base.schema)
     got = {r.refund_id: r.status for r in behavior.refund_match(ev).collect()}
     assert got == {event_id("21"): "ok", event_id("22"): "ok", event_id("23"): "unmatched"}
+
+
+def test_dashboard_refresh_has_every_panel(spark):
+    panels = dashboard.dashboard(valid_events(golden_log(spark)), START, END)
+    assert rows(panels["kpi_total_events"]) == [(10,)]
+    assert [r.event_type for r in panels["event_type_counts"].collect()][0] == "page_view"
+    assert rows(panels["daily_revenue_bars"].select("day_label")) == [("03-02",), ("03-04",)]
