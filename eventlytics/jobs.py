@@ -219,6 +219,10 @@ def funnel_conversion(spark, folder):
     return behavior.funnel_conversion(_valid(spark, folder))
 
 
+def funnel_by_entry_course(spark, folder):
+    return behavior.funnel_by_entry_course(_valid(spark, folder))
+
+
 def refund_match(spark, folder):
     return behavior.refund_match(_valid(spark, folder))
 

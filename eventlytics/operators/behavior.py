@@ -347,3 +347,32 @@ def rolling_active_users(ev: DataFrame, days: int = 7, tz: str = DEFAULT_TZ) ->
     ).distinct()
     counts = spread.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
     return report_days.join(counts, "day").orderBy("day")
+
+
+def funnel_by_entry_course(ev: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
+    """The session funnel split by entry course: the course of the session's first course page view.
+
+    Sessions without a course page view have a NULL entry course.  Per session
+    the step times come from ``funnel_times`` (joins, no per-session window);
+    the entry course is one ``min`` over a struct led by (event_time, event_id).
+    One row per entry course and step.
+    """
+    steps = list(steps)
+    entry = (
+        ev.filter((F.col("event_type") == "page_view") & F.col("course_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.min(F.struct("event_time", "event_id", "course_id")).alias("_e"))
+        .select("session_id", F.col("_e.course_id").alias("entry_course_id"))
+    )
+    times = funnel_times(ev, steps).join(entry, "session_id", "left")
+    counts = times.groupBy("entry_course_id").agg(
+        *[F.count(f"t{i}").alias(f"r{i}") for i in range(1, len(steps) + 1)]
+    )
+    rows = []
+    for i, step in enumerate(steps, start=1):
+        share = pct(F.col(f"r{i}"), F.col(f"r{i - 1}"), 1, 5) if i > 1 else F.lit(None)
+        rows.append(F.struct(
+            F.lit(i).alias("step_no"), F.lit(step).alias("step"), F.col(f"r{i}").alias("reached"),
+            share.cast("decimal(5,1)").alias("pct_of_previous"),
+        ))
+    return counts.select("entry_course_id", F.inline(F.array(*rows))).orderBy("entry_course_id", "step_no")

@@ -128,3 +128,20 @@ SELECT d.day, count(DISTINCT a.user_id) AS active_users
 FROM d JOIN a ON a.active_day BETWEEN d.day - 6 AND d.day
 GROUP BY d.day ORDER BY d.day
 """
+
+FUNNEL_BY_ENTRY_COURSE_SQL = f"""
+WITH {VALID_CTE_SQL},
+t1 AS (SELECT session_id, min(event_time) AS t FROM v WHERE event_type = 'page_view' GROUP BY 1),
+t2 AS (SELECT v.session_id, min(v.event_time) AS t FROM v JOIN t1 ON t1.session_id = v.session_id
+       WHERE v.event_type = 'enroll' AND v.event_time > t1.t GROUP BY 1),
+t3 AS (SELECT v.session_id, min(v.event_time) AS t FROM v JOIN t2 ON t2.session_id = v.session_id
+       WHERE v.event_type = 'purchase' AND v.event_time > t2.t GROUP BY 1),
+e AS (SELECT session_id, arg_min(course_id, (event_time, event_id)) AS entry_course_id FROM v
+      WHERE event_type = 'page_view' AND course_id IS NOT NULL GROUP BY 1),
+s AS (SELECT e.entry_course_id, count(t1.t) AS r1, count(t2.t) AS r2, count(t3.t) AS r3
+      FROM t1 LEFT JOIN t2 ON t2.session_id = t1.session_id LEFT JOIN t3 ON t3.session_id = t1.session_id
+      LEFT JOIN e ON e.session_id = t1.session_id GROUP BY 1)
+SELECT entry_course_id, 1 AS step_no, 'page_view' AS step, r1 AS reached, CAST(NULL AS DECIMAL(5,1)) AS pct_of_previous FROM s
+UNION ALL SELECT entry_course_id, 2, 'enroll', r2, {pct_sql('r2', 'r1', 1, 5)} FROM s
+UNION ALL SELECT entry_course_id, 3, 'purchase', r3, {pct_sql('r3', 'r2', 1, 5)} FROM s
+"""

@@ -37,6 +37,7 @@ REFERENCE_SQL = {
     "user_timeline": b.USER_TIMELINE_SQL,
     "session_rollup": b.SESSION_ROLLUP_SQL,
     "funnel_conversion": b.FUNNEL_CONVERSION_SQL,
+    "funnel_by_entry_course": b.FUNNEL_BY_ENTRY_COURSE_SQL,
     "refund_match": b.REFUND_MATCH_SQL,
     "error_context": b.ERROR_CONTEXT_SQL,
     "user_rollup": b.USER_ROLLUP_SQL,
