@@ -13,7 +13,9 @@ from eventlytics.sources.tables import read_courses, read_event_log, table_path
 
 @pytest.fixture(scope="module")
 def ev(spark):
-    return valid_events(read_event_log(spark, table_path(data_dir("sf0.01"), "event_log"))).cache()
+    rows = valid_events(read_event_log(spark, table_path(data_dir("sf0.01"), "event_log"))).cache()
+    yield rows
+    rows.unpersist()
 
 
 def _within(est, exact, share):
