@@ -152,15 +152,22 @@ def stream_error_alerts(
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{out}/updates", batch_id)
-        hours = latest_per_key(spark.read.parquet(f"{out}/updates").filter(F.col("batch_id") <= batch_id), ["time"])
-        clocks = spark.read.parquet(f"{out}/updates").groupBy("batch_id").agg(F.max("last_arrival").alias("c"))
-        now = clocks.filter(F.col("batch_id") <= batch_id).agg(F.max("c")).first()[0]
+        latest = df.agg(F.max("last_arrival")).first()[0]
+        spark.createDataFrame([(latest,)], "c timestamp").write.mode("overwrite").parquet(
+            f"{out}/clock/batch_id={batch_id}")
+        clocks = spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") <= batch_id)
+        now = clocks.agg(F.max("c")).first()[0]
         before = clocks.filter(F.col("batch_id") < batch_id).agg(F.max("c")).first()[0]
+        if now is None:
+            write_batch(_alert_rows(df.limit(0)), f"{out}/alerts", batch_id)
+            return
         closes = F.col("time") + _hours(grace)
         newly = closes < F.lit(now)
         if before is not None:
             newly = newly & (closes >= F.lit(before))
-        write_batch(_alert_rows(hours.filter(newly)), f"{out}/alerts", batch_id)
+        # Only hours that can close in this batch are read back, newest version each.
+        updates = spark.read.parquet(f"{out}/updates").filter((F.col("batch_id") <= batch_id) & newly)
+        write_batch(_alert_rows(latest_per_key(updates, ["time"])), f"{out}/alerts", batch_id)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(on_batch), f"{out}/_checkpoint")
     schema = "time timestamp, errors bigint, total bigint, error_rate_pct decimal(5,2), status string"
