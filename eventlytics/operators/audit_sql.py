@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the audits, validation and the course merge."""
 
-from eventlytics.functions.sqltext import VALID_CTE_SQL, VALID_ROW_SQL, kst_day_sql, kst_midnight_sql, pct_sql, seconds_sql
+from eventlytics.functions.sqltext import VALID_CTE_SQL, kst_day_sql, kst_midnight_sql, pct_sql, seconds_sql
 
 _COLS8 = "event_id, event_type, event_time, user_id, session_id, course_id, amount, error_code"
 
@@ -169,5 +169,3 @@ SELECT course_id, title, category, price, discount_price, is_free FROM courses
 UNION ALL
 SELECT course_id, title, category, price, discount_price, is_free FROM f WHERE n = 1
 """
-
-__all__ = ["VALID_ROW_SQL"]

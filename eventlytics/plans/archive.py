@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from eventlytics.functions.numeric import ratio_or_zero
 from eventlytics.functions.time import DEFAULT_TZ, partition_name
 from eventlytics.operators.dashboard import in_range
-from eventlytics.plans.load import LOAD_OUTPUT, partition_calendar
+from eventlytics.plans.load import partition_calendar
 from eventlytics.schema import LOG_COLUMNS, STORED_EVENTS
-from eventlytics.sources.files import drop_days, file_facts, overwrite_day, read_if_exists, run_folder, write_days
+from eventlytics.sources.files import drop_days, file_facts, overwrite_day, run_folder, write_days
 from eventlytics.sources.tables import read_stored_events
 
 def _zero() -> F.Column:
@@ -189,6 +189,3 @@ def events_in_range(spark: SparkSession, hot_path: str, start: dt.datetime, end:
     """Stored rows with ``start <= event_time <= end``, reading only the day folders that can hold them."""
     return in_range(read_stored_events(spark, hot_path), start, end, tz)
 
-
-__all__ = ["LOAD_OUTPUT", "archive_events", "archive_verify", "events_in_range", "expire_partitions",
-           "read_if_exists", "scan_history", "size_report"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlytics.functions.time import DEFAULT_TZ, day_start, partition_name
 from eventlytics.operators.approx import column_sketch
-from eventlytics.operators.validate import invalid_events, stored_rows, validate_events, valid_events
+from eventlytics.operators.validate import invalid_events, stored_rows, validate_events
 from eventlytics.sources.files import (
     file_facts,
     holds_events,
@@ -228,16 +228,3 @@ def scan_events(spark: SparkSession, raw_path: str, day: dt.date | None = None,
         rows = rows.filter(F.col("event_date") == F.lit(day))
     return rows
 
-
-__all__ = [
-    "STORED_EVENTS",
-    "load_events",
-    "load_events_atomic",
-    "load_summary",
-    "list_partitions",
-    "partition_calendar",
-    "reload_day",
-    "scan_events",
-    "table_stats",
-    "valid_events",
-]

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlytics.functions.numeric import pct
 from eventlytics.functions.time import DEFAULT_TZ, local_day
 from eventlytics.operators.analytics import first_visits
 from eventlytics.operators.behavior import daily_metrics
@@ -86,5 +85,3 @@ def merge_daily_metrics(
     merged = read_metrics(spark, metrics_path)
     return merged.withColumn("touched", F.col("day").isin(touched_days)).orderBy("day")
 
-
-__all__ = ["merge_daily_metrics", "pct", "write_metrics"]
