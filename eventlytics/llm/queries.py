@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlytics.llm import bpe, packing, quality, search, toxicity
+from eventlytics.llm import bpe, language, packing, quality, search, secret_scan, toxicity
 
 KEEP_QUALITY = 0.7
 
@@ -80,3 +80,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
     return search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and digest of the pattern matches, and all spans as text."""
+    documents = table(spark, folder, "documents")
+    model = secret_scan.fit(documents)
+    found = documents.select("doc_id", model.find(F.col("text")).alias("spans"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = listed(F.filter("spans", lambda s: s["kind"] != "tagged"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page and every document; a document's source stands in for its host."""
+    documents, pages = table(spark, folder, "documents"), table(spark, folder, "pages")
+    nothing = F.lit(None)
+    rows = documents.select(
+        F.struct("doc_id", nothing.cast("long").alias("page_id")).alias("key"), "text", nothing.cast("string").alias("declared"), F.col("source").alias("host"),
+    ).unionByName(pages.select(
+        F.struct(nothing.cast("long").alias("doc_id"), "page_id").alias("key"), F.col("html").alias("text"),
+        F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([A-Za-z-]+)", 1).alias("declared"), F.expr("try_parse_url(url, 'HOST')").alias("host")))
+    found = language.identify(rows, language.fit(documents))
+    return found.select("key.doc_id", "key.page_id", "language", "probability", "text_language")

@@ -14,7 +14,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     documents are read once and never shuffled.
     """
     picked = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(label).cast("int").alias("label"))
+              .select("doc_id", F.col(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), "doc_id").select("text", "label")
