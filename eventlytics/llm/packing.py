@@ -118,9 +118,10 @@ def best_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(documents: DataFrame, tokenizer: str, room: int = 1024, end_id: int = 2) -> DataFrame:
     """Place every piece of every document: sequence id and gapless offset from 0.
 
-    ``doc_id`` is expected unique.  Other columns of ``documents`` are not read.
+    ``doc_id`` is expected unique; rows without one take no part.  Other columns of ``documents`` are not read.
     An empty table gives no pieces.
     """
+    documents = documents.where("doc_id is not null")
     shards = max(1, -(-documents.count() // SHARD_DOCUMENTS))
     pieces = token_pieces(documents, tokenizer, room, end_id)
 

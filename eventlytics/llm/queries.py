@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlytics.llm import bpe, language, packing, quality, search, secret_scan, toxicity
+from eventlytics.llm import bpe, language, packing, quality, search, secret_scan, set_join, toxicity
 
 KEEP_QUALITY = 0.7
 
@@ -104,3 +104,8 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([A-Za-z-]+)", 1).alias("declared"), F.expr("try_parse_url(url, 'HOST')").alias("host")))
     found = language.identify(rows, language.fit(documents))
     return found.select("key.doc_id", "key.page_id", "language", "probability", "text_language")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a similarity of 0.85 or more."""
+    return set_join.similar_groups(table(spark, folder, "documents"), 4, 85, 100)

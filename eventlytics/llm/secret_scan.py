@@ -145,6 +145,26 @@ class SecretModel:
 
         return secrets(text)
 
+    def redact(self, text: Column) -> Column:
+        """The text column with every secret replaced by its kind; null stays null."""
+
+        @pandas_udf("string")
+        def hidden(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                yield pd.Series([t and hide(t, self.spans(t)) for t in texts], dtype=object)
+
+        return hidden(text)
+
+
+def hide(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """Replace spans by their kind, as ``[assign]``; overlapping ones become one, named by the first."""
+    parts, last = [], 0
+    for kind, start, end in spans:
+        if start >= last:
+            parts += [text[last:start], f"[{kind}]"]
+        last = max(last, end)
+    return "".join(parts) + text[last:]
+
 
 # A run of token letters that holds a digit, or 20 and more of plain ones.
 _CANDIDATE = re.compile(r"[A-Za-z+/_.=-]*[0-9][A-Za-z0-9+/_.=-]*|[A-Za-z+/_.=-]{20,}")
