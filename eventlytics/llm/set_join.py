@@ -7,6 +7,11 @@ of parts, one more than two similar sets can differ in, so they agree on a whole
 each part is an inverted list of the sets that hold exactly its content.  The boundary
 is the size at which subsets begin to cost more than lists.
 
+A line that very many texts share can fill a part by itself, which makes a long list of
+texts with little else in common.  Similar sets agree on a known number of parts, so a
+set that stands in fewer long lists than that leaves them all: it still meets every
+similar set in a short one.
+
 Sets that meet on a signature fall into one cluster.  Inside a cluster, scanning the inverted
 lists of single n-grams gives exact overlaps.  A cluster too large for one task is cut into
 blocks, and each pair of blocks is a task.  Tasks return what they join as stars, never
@@ -32,6 +37,7 @@ from eventlytics.session import ensure_checkpoint_dir
 
 CLASS_RATIO = 1.6
 LIST_COST = 4
+LONG_LIST = 4
 BLOCK_GRAMS = 1_500_000
 BLOCK_TEXTS = 3000
 _PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -120,7 +126,7 @@ class Threshold:
 
     def spare(self, number: int) -> int:
         """Parts beyond the needed ones, as some hold nothing and so tell nothing."""
-        return 3 + self.differing(number) // 15
+        return 6 + self.differing(number) // 12
 
     def differing(self, number: int) -> int:
         """Most elements in which a set of this size class differs from a larger similar one."""
@@ -130,36 +136,42 @@ class Threshold:
         return self.differing(number) + 1 + self.spare(number)
 
 
-def signatures(grams: np.ndarray, threshold: Threshold) -> np.ndarray:
-    """Signatures of a set, of which any two similar sets share at least one."""
+def signatures(grams: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set, of which any two similar sets share at least one, and their tags.
+
+    A tag tells the group of a signature in its high bits and, in the lowest 16, how many
+    signatures of that group the set shares at least with each set it is to meet there.
+    """
     size, out = len(grams), []
     if not size:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int32)
     mixed = _mix(grams + _PRIMES[2])
     total = mixed.sum()
     for kept in threshold.subset_sizes(size, threshold.boundary) if threshold.smallest(size) < threshold.boundary else []:
         left_out = np.array(list(combinations(range(size), size - kept)), int).reshape(comb(size, kept), size - kept)
-        out.append(_mix(total - mixed[left_out].sum(1, dtype=np.uint64) + np.uint64(kept)))
+        out.append((_mix(total - mixed[left_out].sum(1, dtype=np.uint64) + np.uint64(kept)), 1))
     if size >= threshold.boundary:
         lowest = max(threshold.smallest(size), threshold.boundary)
         for number in range(threshold.size_class(lowest), threshold.size_class(size) + 1):
             out += _part_signatures(grams, mixed, number, threshold)
-    return np.concatenate(out).view(np.int64)
+    return np.concatenate([x for x, _ in out]).view(np.int64), np.repeat(np.array([tag for _, tag in out], np.int32), [len(x) for x, _ in out])
 
 
-def _part_signatures(grams: np.ndarray, mixed: np.ndarray, number: int, threshold: Threshold) -> Iterator[np.ndarray]:
+def _part_signatures(grams: np.ndarray, mixed: np.ndarray, number: int, threshold: Threshold) -> Iterator[tuple[np.ndarray, int]]:
     """Content hashes of the non-empty parts; dealt anew while more parts are empty than may be."""
     parts = threshold.parts(number)
     for deal in range(64):
+        group = deal * 64 + number
         place = ((grams if not deal else _mix(grams * np.uint64(2 * deal + 1))) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         order = np.argsort(place, kind="stable") if deal else slice(None)
         place, content = place[order], mixed[order]
         starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        yield _mix(np.add.reduceat(content, starts) + (place[starts] + np.uint64((deal * 64 + number) << 32)) * _PRIMES[0])
-        if parts - len(starts) <= threshold.spare(number):
+        sure = len(starts) - threshold.differing(number)
+        yield _mix(np.add.reduceat(content, starts) + (place[starts] + np.uint64(group << 32)) * _PRIMES[0]), group << 16 | min(max(sure, 0), 0xFFFF)
+        if sure > 0:
             return
     # No deal leaves few enough parts empty: the set joins one list of all such sets.
-    yield np.array([number], np.uint64)
+    yield np.array([number], np.uint64), 0
 
 
 def joined(sets: list[np.ndarray], threshold: Threshold) -> np.ndarray:
@@ -221,12 +233,16 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
                         found.append(signatures(grams, threshold))
                         ids.append(doc_id)
                 if ids:
-                    yield pd.DataFrame({"signature": np.concatenate(found), "doc_id": np.repeat(np.array(ids, np.int64), list(map(len, found)))})
+                    yield pd.DataFrame({"signature": np.concatenate([x for x, _ in found]), "tag": np.concatenate([t for _, t in found]),
+                                        "doc_id": np.repeat(np.array(ids, np.int64), [len(x) for x, _ in found])})
 
     measured = documents.mapInPandas(measure, "doc_id long, n_shingles long, digest binary").checkpoint()
-    signed = documents.mapInPandas(sign, "signature long, doc_id long")
+    signed = documents.mapInPandas(sign, "signature long, tag int, doc_id long")
+    shared = signed.withColumn("met", F.count("*").over(Window.partitionBy("signature"))).where("met > 1")
+    long_lists = F.count_if(F.col("met") > LONG_LIST).over(Window.partitionBy("doc_id", "tag"))
+    useful = shared.withColumn("long_lists", long_lists).where((F.col("met") <= LONG_LIST) | (F.col("long_lists") >= F.col("tag").bitwiseAND(F.lit(0xFFFF))))
     first = F.first("doc_id").over(Window.partitionBy("signature").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    meetings = signed.select("doc_id", first.alias("first")).where("doc_id <> first").distinct()
+    meetings = useful.select("doc_id", first.alias("first")).where("doc_id <> first").distinct()
     clusters = components(meetings.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
     # Blocks of bounded size for every cluster, and for each text the pairs of blocks it takes part in.
