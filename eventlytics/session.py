@@ -37,8 +37,20 @@ def _shared_root(spark: SparkSession) -> str | None:
     return os.path.dirname(current) if current else None
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let this machine's Python workers import the package wherever the session was started.
+
+    On a cluster the package comes with ``--py-files`` or is installed.
+    """
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a folder; returns the shared root."""
+    share_package(spark)
     root = _shared_root(spark)
     if root is None:
         if not spark.sparkContext.master.startswith("local"):
