@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlytics.llm import bpe, language, packing, quality, search, secret_scan, set_join, toxicity
+from eventlytics.session import share_package
 
 KEEP_QUALITY = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
