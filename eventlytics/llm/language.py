@@ -30,9 +30,11 @@ _MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;",
 
 
 def _grams(text: str) -> np.ndarray:
-    """Hashed pairs and triples of the lower-case letters of a text."""
+    """Hashed pairs and triples of the lower-case letters of a text; none if it has no letters."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     codes[codes < 97] = 32
+    if (codes == 32).all():
+        return np.empty(0, np.uint32)
     pairs = codes[:-1] * np.uint32(0x9E3779B1) ^ codes[1:] * np.uint32(0x85EBCA77)
     triples = pairs[:-1] * np.uint32(0xC2B2AE3D) ^ codes[2:] * np.uint32(0x27D4EB2F)
     return np.concatenate([pairs, triples]) >> np.uint32(32 - BITS)
