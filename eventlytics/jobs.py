@@ -227,6 +227,10 @@ def refund_match(spark, folder):
     return behavior.refund_match(_valid(spark, folder))
 
 
+def refund_lag_profile(spark, folder):
+    return behavior.refund_lag_profile(refund_match(spark, folder), _courses(spark, folder))
+
+
 def error_context(spark, folder):
     return behavior.error_context(_valid(spark, folder))
 
@@ -401,16 +405,12 @@ def merge_daily_metrics(spark, folder):
     return metrics.merge_daily_metrics(spark, path, history, batch)
 
 
-def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    """The stored hot table at ``target``."""
-    return read_stored_events(spark, target)
-
-
-# Streaming: the log read as a file stream, one micro-batch per file
+# Streaming: the log read as a file stream
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
     from eventlytics.streaming.source import read_log_stream
 
-    return read_log_stream(spark, folder, file_glob="event_log.parquet", max_files_per_trigger=1)
+    # As a pattern, the path may name one file as well as a folder of files.
+    return read_log_stream(spark, f"{folder}/event_log.parque[t]")
 
 
 def stream_ingest_events(spark, folder):

@@ -376,3 +376,17 @@ def funnel_by_entry_course(ev: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
             share.cast("decimal(5,1)").alias("pct_of_previous"),
         ))
     return counts.select("entry_course_id", F.inline(F.array(*rows))).orderBy("entry_course_id", "step_no")
+
+
+def refund_lag_profile(matches: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per course category, how long buyers wait before refunding: median and 90th percentile.
+
+    ``matches`` is the result of :func:`refund_match`; refunds without a purchase and those
+    of unknown courses drop out.
+    """
+    found = matches.filter(F.col("status") != "unmatched").join(courses.select("course_id", "category"), "course_id")
+    return found.groupBy("category").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.percentile("lag_seconds", 0.5).alias("median_seconds"),
+        F.percentile("lag_seconds", 0.9).alias("p90_seconds"),
+    )

@@ -28,7 +28,6 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,6 +166,9 @@ def _fold(summaries: list[dict], group_cols, lag_cols, lasts) -> dict[int, _Carr
     return carries
 
 
+PART = "_part"
+
+
 def ordered_scan(
     df: DataFrame,
     group_cols: list[str],
@@ -190,18 +192,18 @@ def ordered_scan(
     # as local wall-clock times, which are ambiguous around daylight-saving changes.
     instants = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
     df = df.select(*[F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in df.columns])
-    sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint()
+    # Each row carries its partition's number, as a later coalesce or union renumbers the tasks.
+    sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(PART, F.spark_partition_id()).checkpoint()
     schema = sorted_rows.schema
     summary_schema = _summary_schema(schema, group_cols, lag_cols, lasts)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        carry, rows, first, single = _Carry(), 0, None, True
+        pid, carry, rows, first, single = None, _Carry(), 0, None, True
         for pdf in batches:
             if not len(pdf):
                 continue
             if first is None:
-                first = tuple(pdf.iloc[0][c] for c in group_cols)
+                first, pid = tuple(pdf.iloc[0][c] for c in group_cols), int(pdf[PART].iat[0])
             out, carry = _scan_batch(pdf, group_cols, lag_cols, lasts, carry)
             rows += len(pdf)
         if first is None:
@@ -222,7 +224,7 @@ def ordered_scan(
     carries = _fold(summaries, group_cols, lag_cols, lasts)
 
     by_name = {f.name: f.dataType for f in schema.fields}
-    out_fields = list(schema.fields) + [T.StructField("seq", T.LongType())]
+    out_fields = [f for f in schema.fields if f.name != PART] + [T.StructField("seq", T.LongType())]
     out_fields += [T.StructField(f"prev_{c}", by_name[c]) for c in lag_cols]
     for spec in lasts:
         out_fields += [T.StructField(f"{spec.name}_{v}", by_name[v]) for v in spec.values]
@@ -230,10 +232,12 @@ def ordered_scan(
     names = [f.name for f in out_fields]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = carries.get(TaskContext.get().partitionId(), _Carry())
+        carry, part = _Carry(), None
         for pdf in batches:
             if not len(pdf):
                 continue
+            if part != (part := int(pdf[PART].iat[0])):
+                carry = carries.get(part, _Carry())
             extra, carry = _scan_batch(pdf, group_cols, lag_cols, lasts, carry)
             res = pdf.copy()
             for k, v in extra.items():

@@ -26,5 +26,5 @@ def merge_courses(spark: SparkSession, catalogue: str, updates: DataFrame) -> Da
     validate_courses(updates).write.parquet(run_folder(course_quarantine_path(catalogue)))
     stored = read_courses(spark, catalogue)
     additions = new_courses(stored, updates)
-    additions.coalesce(1).write.mode("append").parquet(catalogue)
+    additions.write.mode("append").parquet(catalogue)
     return read_courses(spark, catalogue)

@@ -176,18 +176,20 @@ def load_events_atomic(spark: SparkSession, raw: DataFrame, target: str, tz: str
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move the folder ``src`` to ``dst`` with one file-system rename."""
+    """Move the folder ``src`` to ``dst`` with one file-system rename.
+
+    A ``dst`` that is there already holds no rows.  It is renamed first and stays beside
+    the table, so ``dst`` never holds part of the rows, even if the job stops midway.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_path = jvm.org.apache.hadoop.fs.Path(src)
     fs = src_path.getFileSystem(conf)
     dst_path = jvm.org.apache.hadoop.fs.Path(dst)
     if fs.exists(dst_path):
-        # An empty target folder: move the day folders in (it holds no rows yet).
-        for status in fs.listStatus(src_path):
-            if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst_path, status.getPath().getName())):
-                raise OSError(f"could not move {status.getPath()} into {dst}")
-        return
+        aside = jvm.org.apache.hadoop.fs.Path(dst.rstrip("/") + f"._empty-{uuid.uuid4().hex}")
+        if not fs.rename(dst_path, aside):
+            raise OSError(f"could not rename {dst} to {aside}")
     if not fs.rename(src_path, dst_path):
         raise OSError(f"could not rename {src} to {dst}")
 

@@ -104,7 +104,7 @@ def overwrite_day(spark: SparkSession, path: str, day: dt.date, rows: DataFrame)
         f"PARTITIONED BY (event_date) LOCATION '{path}'"
     )
     try:
-        rows.select(*LOG_COLUMNS).sortWithinPartitions("event_time").createOrReplaceTempView(view)
+        rows.select(*LOG_COLUMNS).repartitionByRange("event_time").sortWithinPartitions("event_time").createOrReplaceTempView(view)
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION (event_date = DATE'{day.isoformat()}') "
             f"SELECT {', '.join(LOG_COLUMNS)} FROM {view}"

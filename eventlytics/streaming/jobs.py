@@ -151,8 +151,10 @@ def stream_error_alerts(
     grace = 1 + close_after_hours
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        df.persist()
         write_batch(df, f"{out}/updates", batch_id)
         latest = df.agg(F.max("last_arrival")).first()[0]
+        df.unpersist()
         spark.createDataFrame([(latest,)], "c timestamp").write.mode("overwrite").parquet(
             f"{out}/clock/batch_id={batch_id}")
         clocks = spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") <= batch_id)
@@ -252,8 +254,7 @@ def _dedupe_bucket(key, batches, state):
             if prev is None or arrival[i] - prev > _HOUR_US:
                 keep[i] = True
                 last[eid.iat[i]] = int(arrival[i])
-        for i in np.flatnonzero(simple.to_numpy()):
-            last[eid.iat[i]] = int(arrival[i])
+        last.update(zip(eid[simple], arrival[simple.to_numpy()].tolist()))
         kept = pdf[keep]
         if len(kept):
             yield kept.drop(columns=["_bucket", "ingested_at"])
@@ -335,6 +336,7 @@ def stream_refund_match(
         return stored.filter(F.col("event_date") >= F.lit((clock - reach).date()))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.select(*LOG_COLUMNS, "ingested_at").persist()
         clock = df.agg(F.max("ingested_at")).first()[0]
         spark.createDataFrame([(clock,)], "c timestamp").write.mode("overwrite").parquet(
             f"{out}/clock/batch_id={batch_id}")
@@ -342,11 +344,12 @@ def stream_refund_match(
             F.col("event_type").isin("purchase", "refund")
             & (F.col("ingested_at") <= F.col("event_time") + _hours(max_delay_hours))
         ).select(*LOG_COLUMNS, local_day("event_time", tz).alias("event_date"), F.lit(batch_id).alias("batch_id"))
-        (money.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (money.repartitionByRange("event_date", "event_time").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(f"{out}/money"))
         clocks = spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") <= batch_id)
         now = clocks.agg(F.max("c")).first()[0]
         before = clocks.filter(F.col("batch_id") < batch_id).agg(F.max("c")).first()[0]
+        df.unpersist()
         stored = stored_since(before).filter(F.col("batch_id") <= batch_id)
         write_batch(_decide(stored, now, before, batch_id, wait), f"{out}/matches", batch_id)
 

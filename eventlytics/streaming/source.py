@@ -11,15 +11,13 @@ from eventlytics.schema import RAW_EVENTS
 
 
 def read_log_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The collector log as a file stream: files in ``folder`` (matching ``file_glob``) in arrival order."""
+    """The collector log as a file stream: one file, or all files of a folder, in arrival order."""
     reader = spark.readStream.schema(RAW_EVENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

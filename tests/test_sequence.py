@@ -37,3 +37,11 @@ def test_ordered_scan_matches_brute_force(spark):
 def test_ordered_scan_on_empty_input(spark):
     df = spark.createDataFrame([], "g string, t long")
     assert ordered_scan(df, ["g"], ["t"], lag_cols=["t"], partitions=3).count() == 0
+
+
+def test_ordered_scan_survives_coalesce_and_union(spark):
+    rows = [("hot" if i % 3 else f"g{i % 7}", i) for i in range(2000)]
+    scanned = ordered_scan(spark.createDataFrame(rows, "g string, t long"), ["g"], ["t"], partitions=16)
+    expected = sorted(tuple(r) for r in scanned.collect())
+    assert sorted(tuple(r) for r in scanned.coalesce(2).collect()) == expected
+    assert sorted(tuple(r) for r in scanned.limit(0).union(scanned).collect()) == expected

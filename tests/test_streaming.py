@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import compare, data_dir, duck
+from eventlytics import jobs
+from eventlytics.functions.rules import is_valid_event
+from eventlytics.operators.behavior import refund_match
 from eventlytics.reference_sql import REFERENCE_SQL
 from eventlytics.streaming import jobs as streams
 from eventlytics.streaming.source import read_log_stream
@@ -109,3 +112,20 @@ def test_stream_dedupe_matches_a_walk_in_arrival_order(spark, arrivals, tmp_path
     expected = _brute_dedupe(table)
     got = sorted((r.event_id, _utc(r.ingested_at)) for r in result.collect())
     assert got == sorted((r["event_id"], _utc(r["ingested_at"])) for r in expected)
+
+
+def test_stream_jobs_read_one_file_and_a_folder_alike(spark, tmp_path):
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "event_log.parquet"))
+    log.repartition(3).write.parquet(str(tmp_path / "many" / "event_log.parquet"))
+    one = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for job in (jobs.stream_hourly_series, jobs.stream_refund_match):
+        expected = sorted(map(str, job(spark, one).collect()))
+        assert expected and sorted(map(str, job(spark, str(tmp_path / "many")).collect())) == expected
+
+
+def test_streamed_refunds_match_as_in_a_batch(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    streamed = jobs.stream_refund_match(spark, folder)
+    valid = spark.read.parquet(f"{folder}/event_log.parquet").filter(is_valid_event())
+    batch = refund_match(valid.filter("ingested_at <= event_time + INTERVAL 24 HOURS"))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))

@@ -54,6 +54,22 @@ def test_atomic_load_writes_nothing_when_a_row_is_bad(spark, scratch):
     assert read_stored_events(spark, target).count() == 16
 
 
+def test_atomic_load_into_an_empty_folder(spark, scratch):
+    target = f"{scratch}/hot"
+    os.makedirs(f"{target}/event_date=2024-03-01")
+    assert load.load_events_atomic(spark, golden_log(spark), target).count() == 4
+    assert read_stored_events(spark, target).count() == 16
+
+
+def test_list_partitions_has_every_day(spark, scratch):
+    target = f"{scratch}/hot"
+    load.load_events(spark, golden_log(spark), target, with_stats=False)
+    listed = load.list_partitions(spark, target).collect()
+    assert sum(r["rows"] for r in listed) == 16
+    assert [r.partition_name for r in listed] == sorted(r.partition_name for r in listed)
+    assert all((r["rows"] > 0) == (r["bytes"] > 0) for r in listed)
+
+
 def test_reload_day_replaces_only_that_day(spark, scratch):
     target = f"{scratch}/hot"
     raw = golden_log(spark)
