@@ -107,7 +107,9 @@ def fit_rows(texts: list[str | None], toxic: np.ndarray, least: int = 10, odds:
     Without rows of both classes no word has a weight and no text is toxic.
     """
     unique = dict(zip(texts, np.asarray(toxic, int)))
-    rows, toxic = list(map(words, unique)), np.fromiter(unique.values(), int, len(unique))
+    once: dict[str, str] = {}  # one object for each distinct word keeps the rows small
+    rows = [[once.setdefault(w, w) for w in words(text)] for text in unique]
+    toxic = np.fromiter(unique.values(), int, len(unique))
     markers = _markers(rows, toxic, least, odds) if 0 < toxic.sum() < len(toxic) else []
     if not markers:
         return ToxicityModel({}, np.array([30.0, 31.0, 32.0]))
