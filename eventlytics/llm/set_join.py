@@ -24,7 +24,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import combinations
-from math import comb
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from eventlytics.llm.components import components
 from eventlytics.session import ensure_checkpoint_dir
 
-CLASS_RATIO = 1.6
+CLASS_RATIO = 1.4
 LIST_COST = 4
 LONG_LIST = 4
 BLOCK_GRAMS = 1_500_000
@@ -124,9 +124,15 @@ class Threshold:
             top = int(top * CLASS_RATIO) + 1
         return top
 
+    @lru_cache(None)
     def spare(self, number: int) -> int:
-        """Parts beyond the needed ones, as some hold nothing and so tell nothing."""
-        return 6 + self.differing(number) // 12
+        """Parts beyond the needed ones: more than are likely to stay empty in the smallest sets of a class."""
+        least, spare = self.top(number - 1) + 1, 6
+        for _ in range(3):
+            parts = self.differing(number) + 1 + spare
+            empty = parts * exp(-least / parts)
+            spare = max(6, ceil(empty + 3 * sqrt(empty) + 2))
+        return spare
 
     def differing(self, number: int) -> int:
         """Most elements in which a set of this size class differs from a larger similar one."""
