@@ -1,21 +1,14 @@
 """Approximate profiles for very large logs: sketches instead of exact distincts.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose standard
-error is set well inside the stated bounds; min/max of the same column make
-counts of one and two exact.  Quantiles use ``percentile_approx``.  Heavy users
-are found with per-partition candidate lists, so only candidates are shuffled.
+Distinct counts use HyperLogLog sketches, quantiles ``percentile_approx``, and heavy
+users a frequent-items sketch.  Each task sends one small sketch per group.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlytics.functions.numeric import pct
@@ -24,23 +17,13 @@ from eventlytics.operators.audit import _distinct_key
 from eventlytics.operators.behavior import session_rollup
 from eventlytics.schema import LOG_COLUMNS
 
-# Ship this module's task code by value, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Relative standard error of the distinct-count sketch; the stated bounds allow 5%
-# (five standard errors), and counts of one or two are made exact below.
-SKETCH_RSD = 0.01
+# A sketch of 2^14 registers has a relative standard error of about 0.8%.
+SKETCH_BITS = 14
 
 
 def approx_distinct(c: F.Column) -> F.Column:
-    """Estimated distinct non-NULL values; exact when there are at most two."""
-    est = F.approx_count_distinct(c, SKETCH_RSD)
-    return (
-        F.when(F.count(c) == 0, F.lit(0))
-        .when(F.min(c) == F.max(c), F.lit(1))
-        .otherwise(F.greatest(est, F.lit(2)))
-        .cast("bigint")
-    )
+    """Estimated distinct non-NULL values; the sketch counts small groups exactly."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)), F.lit(0)).cast("bigint")
 
 
 def approx_daily_visitors(ev: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -107,39 +90,24 @@ def session_length_quantiles(ev: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-# A key is kept as a candidate in a partition when it holds at least this share
-# of the partition's rows.  The estimate undercounts by at most this share of all
-# rows, so keys estimated at (threshold - CANDIDATE_SHARE) or more are reported.
-CANDIDATE_SHARE = 0.001
-
-
-def _local_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter = Counter()
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        counts.update(pdf["user_id"].value_counts().to_dict())
-    floor = CANDIDATE_SHARE * rows
-    keep = [(u, int(c)) for u, c in counts.items() if c >= floor]
-    out = pd.DataFrame(keep, columns=["user_id", "cnt"])
-    yield pd.concat([out, pd.DataFrame({"user_id": [None], "cnt": [rows]})], ignore_index=True)
+# The frequent-items sketch misjudges a count by at most 3.5 / TRACKED_ITEMS of all rows.
+TRACKED_ITEMS = 32_768
 
 
 def approx_top_users(ev: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all rows, with estimated row counts.
 
-    Each partition keeps only the users holding at least 0.1% of its rows and
-    reports its own row count (the NULL-keyed row).  Summed, a user's estimate
-    is within 0.1% of all rows below its true count, and every user at
-    ``share`` or more is a candidate somewhere.  Only candidates are shuffled.
+    Users within the sketch's error below ``share`` may be listed too; none at or above it is missed.
     """
-    cands = ev.select("user_id").mapInPandas(_local_candidates, "user_id string, cnt long")
-    sums = cands.groupBy("user_id").agg(F.sum("cnt").alias("est_count"))
-    total = F.max(F.when(F.col("user_id").isNull(), F.col("est_count"))).over(Window.partitionBy())
-    cut = share - CANDIDATE_SHARE
+    least = share - 3.5 / TRACKED_ITEMS
+    if least <= 0:
+        raise ValueError(f"share must be above {3.5 / TRACKED_ITEMS:.5f}")
+    # At most 1 / least users can hold such a share; the sketch's error admits a few more.
+    k = min(math.ceil(2 / least), TRACKED_ITEMS)
+    found = ev.agg(F.expr(f"approx_top_k(user_id, {k}, {TRACKED_ITEMS})").alias("top"), F.count(F.lit(1)).alias("n"))
     return (
-        sums.withColumn("_n", total)
-        .filter(F.col("user_id").isNotNull() & (F.col("est_count") >= F.lit(cut) * F.col("_n")))
-        .select("user_id", "est_count")
+        found.select("n", F.inline("top"))
+        .filter(F.col("count") >= F.lit(least) * F.col("n"))
+        .select(F.col("item").alias("user_id"), F.col("count").alias("est_count"))
         .orderBy(F.desc("est_count"), "user_id")
     )

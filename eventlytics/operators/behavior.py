@@ -1,14 +1,14 @@
 """Behaviour analyses: daily traffic, sessions, funnels, refunds, users and retention.
 
 Grouped facts are computed with plain aggregates, which Spark combines on the
-map side; the per-group scans that need an order (timelines, as-of lookups)
-live in :mod:`eventlytics.operators.sequence`, which splits hot groups across
-tasks instead of handing one group to one task.
+map side.  Sessions and the purchases behind a refund are small groups, so plain
+windows order them.  A user's whole history can be large: timelines use
+:mod:`eventlytics.operators.sequence`, which splits hot groups across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlytics.functions.numeric import pct
@@ -73,32 +73,25 @@ def session_rollup(ev: DataFrame) -> DataFrame:
 DEFAULT_STEPS = ("page_view", "enroll", "purchase")
 
 
-def funnel_times(ev: DataFrame, steps=DEFAULT_STEPS, key: str = "session_id") -> DataFrame:
-    """Per group, ``t1 .. tk``: the earliest time of each step after the previous step.
+def _step_times(rows: DataFrame, steps: list[str], key: str, *facts: F.Column) -> DataFrame:
+    """Per group that reached step 1, the time of each step and the aggregates ``facts``.
 
-    Step 1 is one aggregate.  Each later step joins its rows to the previous
-    step's time (one row per group) and keeps the earliest one strictly after
-    it, so no group is ever held whole in one task: the joins are equi-joins on
-    the group key, which adaptive execution splits when a key is skewed.
+    Every step is a minimum over the same window, so all of them share one shuffle on ``key``.
     """
-    steps = list(steps)
-    reached = (
-        ev.filter(F.col("event_type") == steps[0])
-        .groupBy(key)
-        .agg(F.min("event_time").alias("t1"))
-    )
-    for i, step in enumerate(steps[1:], start=2):
-        prev = f"t{i - 1}"
-        nxt = (
-            ev.filter(F.col("event_type") == step)
-            .select(key, F.col("event_time").alias("_t"))
-            .join(reached.filter(F.col(prev).isNotNull()).select(key, prev), key)
-            .filter(F.col("_t") > F.col(prev))
-            .groupBy(key)
-            .agg(F.min("_t").alias(f"t{i}"))
-        )
-        reached = reached.join(nxt, key, "left")
-    return reached
+    group = Window.partitionBy(key)
+    for i, step in enumerate(steps, start=1):
+        reached = F.col("event_type") == step
+        if i > 1:
+            reached &= F.col("event_time") > F.col(f"t{i - 1}")
+        rows = rows.withColumn(f"t{i}", F.min(F.when(reached, F.col("event_time"))).over(group))
+    times = [F.first(f"t{i}").alias(f"t{i}") for i in range(1, len(steps) + 1)]
+    return rows.groupBy(key).agg(*times, *facts).filter(F.col("t1").isNotNull())
+
+
+def funnel_times(ev: DataFrame, steps=DEFAULT_STEPS, key: str = "session_id") -> DataFrame:
+    """Per group, ``t1 .. tk``: the earliest time of each step after the previous step."""
+    rows = ev.filter(F.col("event_type").isin(list(steps))).select(key, "event_type", "event_time")
+    return _step_times(rows, list(steps), key)
 
 
 def funnel_conversion(ev: DataFrame, steps=DEFAULT_STEPS, key: str = "session_id") -> DataFrame:
@@ -253,21 +246,15 @@ def user_timeline(ev: DataFrame, users: list[str] | None = None) -> DataFrame:
 def error_triggers(ev: DataFrame) -> DataFrame:
     """Each error row with the type of the last non-error row before it in its session.
 
-    Sessions are ordered by ``event_time`` then ``event_id``; the look-back is
-    an as-of scan that splits large sessions across tasks.
+    Sessions are ordered by ``event_time`` then ``event_id``.
     """
-    from eventlytics.operators.sequence import LastMatch, ordered_scan
-
-    rows = ev.select(
-        "session_id", "event_time", "event_id", "event_type", "error_code",
-        (F.col("event_type") != "error").alias("_trigger"),
-    )
-    scanned = ordered_scan(
-        rows, ["session_id"], ["event_time", "event_id"],
-        lasts=[LastMatch("trig", "_trigger", ("event_type",))],
-    )
-    return scanned.filter(F.col("event_type") == "error").select(
-        "session_id", "event_id", "event_time", "error_code", F.col("trig_event_type").alias("trigger_type")
+    before = Window.partitionBy("session_id").orderBy("event_time", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    is_error = F.col("event_type") == "error"
+    trigger = F.last(F.when(~is_error, F.col("event_type")), ignorenulls=True).over(before)
+    return (
+        ev.select("session_id", "event_id", "event_time", "error_code", "event_type", trigger.alias("trigger_type"))
+        .filter(is_error)
+        .drop("event_type")
     )
 
 
@@ -286,49 +273,44 @@ def refund_match(ev: DataFrame, min_lag_hours: int = 1, max_lag_hours: int = 72)
 
     The purchase is the latest one by the same user of the same course from
     ``max_lag_hours`` to ``min_lag_hours`` before the refund (both inclusive),
-    the greatest event id among equal times.  This is an as-of lookup: refunds
-    are placed at ``refund time - min_lag`` among the purchases of their
-    (user, course), sorted, and take the last purchase before them; that
-    purchase is in the window unless it is older than ``max_lag``.  No pairs
-    are formed, so a (user, course) with many purchases and refunds costs
-    rows, not products.
+    the greatest event id among equal times.  Refunds are placed at ``refund
+    time - min_lag`` among the purchases and take the last one before them.
+    Time is cut into spans of ``max_lag``, and each purchase also stands in the
+    span after its own, so a window holds one user's rows of one course and
+    span, and no pairs are formed.  Refunds without a course stay unmatched.
     """
-    from eventlytics.operators.sequence import LastMatch, ordered_scan
-
-    money = ev.filter(F.col("event_type").isin("purchase", "refund"))
-    purchases = money.filter((F.col("event_type") == "purchase") & F.col("course_id").isNotNull()).select(
-        "user_id", "course_id", F.col("event_time").alias("_key"), F.lit(0).alias("_kind"),
-        "event_id", "event_time", F.col("amount").cast("double").alias("amount"),
-        F.lit(True).alias("_is_purchase"),
+    bought = F.col("event_type") == "purchase"
+    refunded = F.col("event_type") == "refund"
+    shifted = F.col("event_time") - F.make_dt_interval(hours=F.lit(min_lag_hours))
+    rows = (
+        ev.filter(refunded | (bought & F.col("course_id").isNotNull()))
+        .select(
+            "user_id", "course_id", "event_id", "event_time", F.col("amount").cast("double").alias("amount"),
+            refunded.alias("_refund"), F.when(refunded, shifted).otherwise(F.col("event_time")).alias("_at"),
+        )
+        .withColumn("_span", F.floor(F.unix_seconds("_at") / F.lit(max_lag_hours * 3600)))
+        .withColumn("_span", F.explode(
+            F.when(F.col("_refund"), F.array("_span")).otherwise(F.array(F.col("_span"), F.col("_span") + 1))))
     )
-    refunds = money.filter(F.col("event_type") == "refund")
-    keyed = refunds.filter(F.col("course_id").isNotNull()).select(
-        "user_id", "course_id",
-        (F.col("event_time") - F.make_dt_interval(hours=F.lit(min_lag_hours))).alias("_key"),
-        F.lit(1).alias("_kind"), "event_id", "event_time",
-        F.col("amount").cast("double").alias("amount"), F.lit(False).alias("_is_purchase"),
+    so_far = (
+        Window.partitionBy("user_id", "course_id", "_span").orderBy("_at", "_refund", "event_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    scanned = ordered_scan(
-        purchases.unionByName(keyed), ["user_id", "course_id"], ["_key", "_kind", "event_id"],
-        lasts=[LastMatch("p", "_is_purchase", ("event_time", "event_id", "amount"))],
-    ).filter(~F.col("_is_purchase"))
+    purchase = F.when(~F.col("_refund"), F.struct("event_id", "event_time", "amount"))
     window_start = F.col("event_time") - F.make_dt_interval(hours=F.lit(max_lag_hours))
-    found = F.col("p_event_time").isNotNull() & (F.col("p_event_time") >= window_start)
-    matched = scanned.select(
-        F.col("event_id").alias("refund_id"), "user_id", "course_id",
-        F.when(found, F.col("p_event_id")).alias("purchase_id"),
-        F.when(found, seconds_between("event_time", "p_event_time")).alias("lag_seconds"),
-        F.when(~found, F.lit("unmatched"))
-        .when(F.col("amount").isNull() | F.col("p_amount").isNull() | (F.col("amount") != F.col("p_amount")),
-              F.lit("amount_mismatch"))
-        .otherwise(F.lit("ok")).alias("status"),
+    matched = (
+        rows.withColumn("_p", F.last(purchase, ignorenulls=True).over(so_far))
+        .filter("_refund")
+        .withColumn("_p", F.when(F.col("_p.event_time") >= window_start, F.col("_p")))
     )
-    no_course = refunds.filter(F.col("course_id").isNull()).select(
+    return matched.select(
         F.col("event_id").alias("refund_id"), "user_id", "course_id",
-        F.lit(None).cast("string").alias("purchase_id"), F.lit(None).cast("double").alias("lag_seconds"),
-        F.lit("unmatched").alias("status"),
+        F.col("_p.event_id").alias("purchase_id"),
+        seconds_between("event_time", "_p.event_time").alias("lag_seconds"),
+        F.when(F.col("_p").isNull(), F.lit("unmatched"))
+        .when(F.col("amount") == F.col("_p.amount"), F.lit("ok"))
+        .otherwise(F.lit("amount_mismatch")).alias("status"),
     )
-    return matched.unionByName(no_course)
 
 
 def rolling_active_users(ev: DataFrame, days: int = 7, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -352,19 +334,15 @@ def rolling_active_users(ev: DataFrame, days: int = 7, tz: str = DEFAULT_TZ) ->
 def funnel_by_entry_course(ev: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
     """The session funnel split by entry course: the course of the session's first course page view.
 
-    Sessions without a course page view have a NULL entry course.  Per session
-    the step times come from ``funnel_times`` (joins, no per-session window);
-    the entry course is one ``min`` over a struct led by (event_time, event_id).
-    One row per entry course and step.
+    Sessions without a course page view have a NULL entry course.  The entry course is
+    found in the same pass as the step times.  One row per entry course and step.
     """
     steps = list(steps)
-    entry = (
-        ev.filter((F.col("event_type") == "page_view") & F.col("course_id").isNotNull())
-        .groupBy("session_id")
-        .agg(F.min(F.struct("event_time", "event_id", "course_id")).alias("_e"))
-        .select("session_id", F.col("_e.course_id").alias("entry_course_id"))
-    )
-    times = funnel_times(ev, steps).join(entry, "session_id", "left")
+    course_view = (F.col("event_type") == "page_view") & F.col("course_id").isNotNull()
+    entry = F.min(F.when(course_view, F.struct("event_time", "event_id", "course_id")))["course_id"]
+    rows = ev.filter(F.col("event_type").isin(sorted({*steps, "page_view"}))).select(
+        "session_id", "event_type", "event_time", "event_id", "course_id")
+    times = _step_times(rows, steps, "session_id", entry.alias("entry_course_id"))
     counts = times.groupBy("entry_course_id").agg(
         *[F.count(f"t{i}").alias(f"r{i}") for i in range(1, len(steps) + 1)]
     )

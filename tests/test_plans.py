@@ -50,3 +50,10 @@ def test_archive_files_are_zstd_with_dictionaries_and_time_statistics(spark, scr
             assert any("DICTIONARY" in e for e in group.column(names.index("event_type")).encodings)
         stats = group.column(names.index("event_time")).statistics
         assert stats is not None and stats.has_min_max
+
+
+def test_session_and_refund_windows_stay_in_the_jvm(spark):
+    for job in (jobs.error_context, jobs.refund_match, jobs.funnel_conversion, jobs.funnel_by_entry_course):
+        plan = executed_plan(job(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
+        assert "Python" not in plan and "Arrow" not in plan
+        assert plan.count("FileScan parquet") == 1
