@@ -13,14 +13,14 @@ set that stands in fewer long lists than that leaves them all: it still meets ev
 similar set in a short one.
 
 Sets that meet on a signature fall into one cluster.  Inside a cluster, scanning the inverted
-lists of single n-grams gives exact overlaps.  A cluster too large for one task is cut into
+lists of its rarest n-grams gives the sets to compare exactly.  A cluster too large for one task is cut into
 blocks, and each pair of blocks is a task.  Tasks return what they join as stars, never
 all pairs, and the stars of all tasks make up the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import combinations
@@ -38,6 +38,7 @@ from eventlytics.session import ensure_checkpoint_dir
 CLASS_RATIO = 1.4
 LIST_COST = 4
 LONG_LIST = 4
+TOGETHER = 1 << 18
 BLOCK_GRAMS = 1_500_000
 BLOCK_TEXTS = 3000
 _PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -48,32 +49,60 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# One number per byte; A-Z count as a-z.
+_LETTERS = _mix(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) * _PRIMES[0] + _PRIMES[2]) | np.uint64(1)
 
 
-_HASHES = _WordHashes()
+@lru_cache(2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2 ** 64, for texts of up to ``2 ** bits`` bytes."""
+    base = int(_PRIMES[1])
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(1 << bits, x, np.uint64)), dtype=np.uint64) for x in (base, pow(base, -1, 1 << 64)))
 
 
-def gram_hashes(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the runs of ``words`` words, A-Z in lower case.
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its 64-bit hash: the polynomial over its bytes, taken from sums over the whole text."""
+    data = np.frombuffer(text, np.uint8)
+    forward, inverse = _powers(max(16, len(data).bit_length()))
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], _BLANK[data], [True]))))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.append(np.uint64(0), np.cumsum(_LETTERS[data] * forward[: len(data)], dtype=np.uint64))
+    return starts, _mix((sums[ends] - sums[starts]) * inverse[starts])
 
-    A text with fewer words has one, for all of them; without words it has none.
-    """
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    codes = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
-    span = min(words, len(codes))
-    if not span:
-        return codes
-    rolled = np.full(len(codes) - span + 1, span, np.uint64)
+
+def _runs(codes: np.ndarray, span: int) -> np.ndarray:
+    """A hash of every run of ``span`` words."""
+    rolled = np.full(max(len(codes) - span + 1, 0), span, np.uint64)
     for k in range(span):
-        rolled = (rolled + codes[k : len(codes) - span + 1 + k]) * _PRIMES[0]
+        rolled = (rolled + codes[k : k + len(rolled)]) * _PRIMES[0]
         rolled ^= rolled >> np.uint64(32)
-    return np.unique(_mix(rolled))
+    return _mix(rolled)
+
+
+def gram_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct 64-bit hashes of its runs of ``words`` words, A-Z in lower case.
+
+    A text with fewer words has one, for all of them; without words it has none.
+    Texts are hashed together, about ``TOGETHER`` bytes at a time.
+    """
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode("utf-8", "surrogatepass"))
+        size += len(held[-1]) + 1
+        if size >= TOGETHER:
+            yield from _gram_sets(held, words)
+            held, size = [], 0
+    yield from _gram_sets(held, words)
+
+
+def _gram_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
+    starts, codes = word_hashes(b"\n".join(texts))
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])).tolist()
+    runs = _runs(codes, words)
+    for first, end in zip([0, *ends], ends):
+        grams = np.sort(runs[first : end - words + 1] if end - first >= words else _runs(codes[first:end], end - first) if end > first else codes[:0])
+        yield grams[np.append(True, grams[1:] != grams[:-1])] if len(grams) > 1 else grams
 
 
 @dataclass(frozen=True)
@@ -181,32 +210,46 @@ def _part_signatures(grams: np.ndarray, mixed: np.ndarray, number: int, threshol
 
 
 def joined(sets: list[np.ndarray], threshold: Threshold) -> np.ndarray:
-    """For each set the first set that it is joined to by links, found by scanning inverted lists."""
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    first = np.arange(len(sets))
-
-    def root(i: int) -> int:
-        while first[i] != i:
-            first[i] = first[first[i]]
-            i = first[i]
-        return i
+    """For each set the first set that it is joined to by links, found by scanning inverted lists.
 
+    Elements are ranked from the rarest up.  The rarest element that two similar sets share
+    is among the first few of both, so the lists hold only those.  Sets that are joined
+    already are not compared again.
+    """
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    bounds = np.append(0, np.cumsum(sizes))
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, element = np.unique(np.concatenate(sets), return_inverse=True)
-    lists = owner[np.argsort(element, kind="stable")]
-    ends = np.cumsum(np.bincount(element))
+    values, element, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(values), np.int64)
+    rank[np.argsort(held, kind="stable")] = np.arange(len(values))
+    ranks = np.sort(owner * len(values) + rank[element]) % len(values)
+
+    firsts = np.fromiter((n - threshold.smallest(n) + 1 for n in sizes.tolist()), np.int64, len(sets))
+    listed = np.flatnonzero(np.arange(len(ranks)) - bounds[owner] < firsts[owner])
+    lists = owner[listed[np.argsort(ranks[listed], kind="stable")]]
+    ends = np.cumsum(np.bincount(ranks[listed], minlength=len(values)))
     starts = np.append(0, ends[:-1])
-    bounds = np.append(0, np.cumsum(sizes))
-    for i in range(len(sets)):
-        mine = element[bounds[i] : bounds[i + 1]]
-        mine = mine[ends[mine] - starts[mine] > 1]
-        if len(mine):
-            counts = np.bincount(np.concatenate([lists[a:b] for a, b in zip(starts[mine].tolist(), ends[mine].tolist())]), minlength=i + 1)[:i]
-            near = np.flatnonzero(counts)
-            for j in near[threshold.similar(counts[near], sizes[near], int(sizes[i]))]:
-                a, b = root(i), root(int(j))
-                first[max(a, b)] = min(a, b)
-    return np.fromiter(map(root, range(len(sets))), np.int64, len(sets))
+
+    first, mine = np.arange(len(sets)), np.zeros(len(values), bool)
+    for i, size in enumerate(sizes.tolist()):
+        rare = ranks[bounds[i] : bounds[i] + firsts[i]]
+        rare = rare[ends[rare] - starts[rare] > 1]
+        if not len(rare):
+            continue
+        met = np.zeros(len(sets), bool)
+        met[np.concatenate([lists[a:b] for a, b in zip(starts[rare].tolist(), ends[rare].tolist())])] = True
+        near = np.flatnonzero(met[:i] & (first[:i] != first[i]) & threshold.similar(np.minimum(sizes[:i], size), sizes[:i], size))
+        mine[ranks[bounds[i] : bounds[i + 1]]] = True
+        while len(near):
+            found = next((k for k, j in enumerate(near.tolist()) if threshold.similar(np.count_nonzero(mine[ranks[bounds[j] : bounds[j + 1]]]), sizes[j], size)), None)
+            if found is None:
+                break
+            low, high = sorted((first[i], first[near[found]]))
+            first[first == high] = low
+            near = near[found + 1 :]
+            near = near[first[near] != low]
+        mine[ranks[bounds[i] : bounds[i + 1]]] = False
+    return first
 
 
 def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> DataFrame:
@@ -223,7 +266,7 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [gram_hashes(t, words) for t in batch["text"]]
+            sets = list(gram_sets(batch["text"], words))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]})
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,8 +274,8 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
         for batch in batches:
             for start in range(0, len(batch), 500):
                 ids, found = [], []
-                for doc_id, text in batch[["doc_id", "text"]].iloc[start : start + 500].itertuples(index=False):
-                    grams = gram_hashes(text, words)
+                some = batch.iloc[start : start + 500]
+                for doc_id, grams in zip(some["doc_id"], gram_sets(some["text"], words)):
                     # A set repeated inside a task signs once; equal sets meet by digest.
                     if (digest := xxhash.xxh3_64_intdigest(grams.tobytes())) not in seen:
                         seen.add(digest)
@@ -251,9 +294,14 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
     meetings = useful.select("doc_id", first.alias("first")).where("doc_id <> first").distinct()
     clusters = components(meetings.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
+    # Equal texts are one class, which its smallest id stands for in every cluster that one of them is in.
+    worded = measured.where("n_shingles > 0")
+    classes = worded.join(worded.groupBy("digest").agg(F.min("doc_id").alias("same")), "digest").select("doc_id", "same", "n_shingles")
+    members = clusters.join(classes, clusters["node"] == classes["doc_id"]).select(
+        F.col("same").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles").distinct()
     # Blocks of bounded size for every cluster, and for each text the pairs of blocks it takes part in.
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(measured.select("doc_id", "n_shingles"), "doc_id")
-    blocks = members.groupBy("cluster").agg(F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_GRAMS), F.ceil(F.count("*") / BLOCK_TEXTS)).alias("blocks"))
+    blocks = members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("grams")).where("texts > 1").select(
+        "cluster", F.greatest(F.ceil(F.col("grams") / BLOCK_GRAMS), F.ceil(F.col("texts") / BLOCK_TEXTS)).alias("blocks"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     placed = members.join(blocks, "cluster").select("doc_id", "cluster", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tasks = placed.select("doc_id", "cluster", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
@@ -261,12 +309,11 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
         ids = rows["doc_id"].to_numpy()
-        first = joined([gram_hashes(t, words) for t in rows["text"]], threshold)
+        first = joined(list(gram_sets(rows["text"], words)), threshold)
         return pd.DataFrame({"a": ids, "b": ids[first]})[first != np.arange(len(ids))]
 
     stars = documents.join(tasks, "doc_id").groupBy("cluster", "low", "high").applyInPandas(verify, "a long, b long")
-    equal = measured.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("same"))
-    copies = measured.where("n_shingles > 0").join(equal, "digest").select(F.col("doc_id").alias("a"), F.col("same").alias("b")).where("a <> b")
+    copies = classes.where("doc_id <> same").select(F.col("doc_id").alias("a"), F.col("same").alias("b"))
     groups = components(stars.union(copies))
     return measured.join(groups, measured["doc_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
