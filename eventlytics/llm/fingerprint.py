@@ -17,22 +17,25 @@ RUN = 4
 def add_anchors(texts: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: the anchors of a text column, as an array of (position, code).
 
-    Positions count words from 1; codes have 24 bits.  A text with fewer than ``RUN`` words
-    has one anchor, for all of them; null texts and those without words have none.
+    Positions count words from 1; codes have 24 bits.  A text with words of which no run is
+    kept, as in most texts of few words, has one anchor, for all of them; null texts and
+    those without words have none.
     """
     hashed = texts.withColumn(name, F.transform(
         F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w)))
     size = F.size(name)
 
-    def anchor(at: Column) -> Column:
-        return F.struct(at.alias("position"), F.xxhash64(F.slice(name, at, F.lit(RUN))).bitwiseAND(F.lit(0xFFFFFF)).alias("code"))
+    def anchor(at: Column, words: Column = F.lit(RUN)) -> Column:
+        return F.struct(at.alias("position"), F.xxhash64(F.slice(name, at, words)).bitwiseAND(F.lit(0xFFFFFF)).alias("code"))
 
     def at_an_end(at: Column) -> Column:
         return F.least(F.get(name, at - 1), F.get(name, at + RUN - 2)) == F.array_min(F.slice(name, at, F.lit(RUN)))
 
-    runs = F.transform(F.filter(F.sequence(F.lit(1), size - RUN + 1), at_an_end), anchor)
     none = F.slice(F.array(anchor(F.lit(1))), 1, 0)
-    return hashed.withColumn(name, F.when(size >= RUN, runs).when(size > 0, F.array(anchor(F.lit(1)))).otherwise(none))
+    runs = F.when(size >= RUN, F.transform(F.filter(F.sequence(F.lit(1), size - RUN + 1), at_an_end), lambda at: anchor(at))).otherwise(none)
+    whole = F.when(size > 0, F.array(anchor(F.lit(1), size))).otherwise(none)
+    # The array around the runs names them, so that they are found once.
+    return hashed.withColumn(name, F.get(F.transform(F.array(runs), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(whole)), F.lit(0)))
 
 
 def fingerprint(anchors: Column) -> Column:

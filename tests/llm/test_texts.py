@@ -139,6 +139,14 @@ def test_fingerprints_follow_shared_passages(spark):
     assert near[0] == near[3] == near[4] == 1 and 0.2 < near[1] < 0.6 and near[2] == near[5] == 0
 
 
+def test_short_texts_with_other_words_are_not_alike(spark):
+    texts = [""] + [" ".join(f"w{i}x{j}" for j in range(n)) for n in (1, 3, 4, 5, 6) for i in range(n * 100, n * 100 + 20)]
+    rows = fingerprint.add_anchors(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "a").cache()
+    assert rows.select(fingerprint.fingerprint(F.col("a"))).distinct().count() == len(texts)
+    pairs = rows.alias("l").crossJoin(rows.alias("r"))
+    assert pairs.where(fingerprint.likeness(F.col("l.a"), F.col("r.a")) != (F.col("l.text") == F.col("r.text")).cast("double")).count() == 0
+
+
 def test_secret_patterns_and_tags():
     # Made-up credentials.
     texts = [f"word here token = \"{i:040x}\" and more words" for i in range(1, 60)] + ["plain words only, nothing else to see here"] * 60
