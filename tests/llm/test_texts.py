@@ -147,6 +147,24 @@ def test_short_texts_with_other_words_are_not_alike(spark):
     assert pairs.where(fingerprint.likeness(F.col("l.a"), F.col("r.a")) != (F.col("l.text") == F.col("r.text")).cast("double")).count() == 0
 
 
+def test_likeness_counts_anchors_in_the_same_order(spark):
+    rnd = random.Random(8)
+    passages = [" ".join(f"{x}{rnd.randrange(300)}" for _ in range(rnd.choice([5, 12, 40]))) for x in "abcdefghij"]
+    shuffled = [" ".join(rnd.choices(passages, k=rnd.randrange(1, 14))) for _ in range(80)]
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    pairs = [(f"{a} {b}", f"{b} {a}"), (f"{a} {b}", f"{a} new {b}"), *zip(shuffled[::2], shuffled[1::2]), *zip(shuffled, shuffled)]
+    rows = spark.createDataFrame(pairs, "left string, right string")
+    rows = fingerprint.add_anchors(fingerprint.add_anchors(rows, "left", "l"), "right", "r")
+    got = rows.select("l", "r", fingerprint.likeness(F.col("l"), F.col("r")).alias("near")).collect()
+    for row in got:
+        left, right = ({x.code: x.position for x in reversed(side)} for side in (row.l, row.r))
+        order, best = [right[c] for c in sorted(left, key=left.get) if c in right], []
+        for i, place in enumerate(order):
+            best.append(1 + max((best[j] for j in range(i) if order[j] < place), default=0))
+        assert row.near == max(best, default=0) / len(left | right)
+    assert got[0].near < 0.7 and got[1].near > 0.8 and all(row.near == 1 for row in got[42:])
+
+
 def test_secret_patterns_and_tags():
     # Made-up credentials.
     texts = [f"word here token = \"{i:040x}\" and more words" for i in range(1, 60)] + ["plain words only, nothing else to see here"] * 60
