@@ -31,10 +31,12 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 def drop_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 0.8 of its five-word shingles.
 
-    Rows without an id are dropped.
+    Rows without an id are dropped.  Rows that repeat both id and text are one document and
+    leave one row; an id with several texts keeps each of them.
     """
     groups = set_join.similar_groups(documents, 5, 80, 100)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def hide_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -225,3 +225,13 @@ def test_pipeline_on_odd_rows(spark):
         assert kept.columns == now.columns
         now = kept.cache()
     assert 0 < now.count() < rows.count()
+
+
+def test_repeated_rows_leave_one_document(spark):
+    import corpus_pipeline
+
+    # Made-up texts: document 1 comes three times and has a copy, document 3 has no text.
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = spark.createDataFrame([(1, text)] * 3 + [(2, text), (3, None), (3, None), (4, "other words"), (4, "and a second text")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_copies(spark, rows, "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, text), (3, ""), (4, "and a second text"), (4, "other words")]
