@@ -13,9 +13,10 @@ Spans are (kind, start, end) in code points, end exclusive.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,10 @@ def shape(token: str) -> str:
     return f"{size}{kinds}{min(changes, 4)}"
 
 
+# Letters that count alike in a shape.
+_ALIKE = str.maketrans({c: kind for kind, letters in (("a", ascii_lowercase), ("A", ascii_uppercase), ("0", digits), ("+", "+/_.=-")) for c in letters})
+
+
 def file_class(text: str) -> int:
     """How much of a text looks like code or settings: 0 to 3 by its share of such signs."""
     share = sum(map(text.count, "={};\"")) / (len(text) + 50)
@@ -65,66 +70,92 @@ def _around(token: str) -> str:
     return token.lower() if len(token) <= 12 else ""
 
 
+class _TokenRows(dict):
+    """Feature numbers of the tokens met so far, as rows of one array."""
+
+    def __init__(self, features: dict[str, int]) -> None:
+        self.features, self.numbers = features, np.empty((1024, 4), np.int32)
+        self.shape_of = lru_cache(20_000)(lambda alike: self._number("s" + shape(alike)))
+
+    def _number(self, name: str) -> int:
+        return self.features.get(name, len(self.features))
+
+    def __missing__(self, token: str) -> int:
+        row, around = len(self), _around(token)
+        if row == len(self.numbers):
+            self.numbers = np.concatenate([self.numbers, np.empty_like(self.numbers)])
+        self.numbers[row] = self.shape_of(token.translate(_ALIKE)), self._number(f"1{around}"), self._number(f"2{around}"), self._number(f"n{around}")
+        self[token] = row
+        return row
+
+    def of(self, tokens: list[str]) -> np.ndarray:
+        """Features that each token gives itself, the next two tokens and the one before."""
+        if len(self) >= 300_000:
+            self.clear()
+        rows = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        return self.numbers[rows]
+
+
 @dataclass
 class SecretModel:
-    """Scores of each feature for the three tags, and of each step from tag to tag."""
+    """Scores of each feature for the three tags, and of each step from tag to tag.
+
+    The last row of ``weights`` stands for unknown features and holds zeros.
+    """
 
     features: dict[str, int]
     weights: np.ndarray
     steps: np.ndarray
-    _scores: dict[str, tuple] = field(default_factory=dict)
-
-    def _gain(self, name: str) -> np.ndarray:
-        return self.weights[self.features[name]] if name in self.features else np.zeros(3)
-
-    def _of(self, token: str) -> tuple:
-        """Tag scores that a token gives itself, the next two tokens and the one before."""
-        if token not in self._scores:
-            if len(self._scores) >= 300_000:
-                self._scores.clear()
-            self._scores[token] = (self._own(shape(token)), self._near(f"1{_around(token)}"), self._near(f"2{_around(token)}"), self._near(f"n{_around(token)}"))
-        return self._scores[token]
+    _tokens: _TokenRows = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self._own = lru_cache(None)(lambda s: tuple(self._gain("s" + s).tolist()))
-        self._near = lru_cache(20_000)(lambda s: tuple(self._gain(s).tolist()))
+        self._tokens = _TokenRows(self.features)
 
     def __reduce__(self):
         return SecretModel, (self.features, self.weights, self.steps)
 
-    def tagged(self, text: str) -> list[tuple[str, int, int]]:
-        """Spans of the most likely tags.
-
-        A secret holds a token with a digit or of 20 letters and more, so only the
-        stretches around such tokens are decoded; all other tokens are outside.
+    def scores(self, text: str) -> np.ndarray:
+        """Scores of the three tags for every token of a text."""
+        own, one, two, before = self._tokens.of(TOKEN.findall(text)).T
+        scores = self.weights[own] + self.weights[self.features.get(f"f{file_class(text)}", -1)]
+        scores[1:] += self.weights[one[:-1]]
+        scores[2:] += self.weights[two[:-2]]
+        scores[:-1] += self.weights[before[1:]]
+        return scores
+
+    def _open(self, scores: np.ndarray) -> np.ndarray:
+        """Whether each token can be part of a secret at all.
+
+        A secret is among the most likely tags only if it scores no less than outside tags in
+        its place.  Each token adds at most ``most`` to that difference, and entering and
+        leaving cost at least ``cost``.  A token is open if some stretch with it reaches that.
         """
-        spans, last = [], 0
-        whole = file_class(text)
-        for hit in _CANDIDATE.finditer(text):
-            if hit.start() < last:
-                continue
-            start, end = _stretch(text, hit.start(), hit.end())
-            last = end
-            spans += self._decode(text, start, end, whole)
-        return spans
-
-    def _decode(self, text: str, start: int, end: int, whole: int) -> list[tuple[str, int, int]]:
-        found = list(TOKEN.finditer(text, start, end))
-        if not found:
+        steps, stay = self.steps, self.steps[OUTSIDE, OUTSIDE]
+        begin, inside = steps[:, BEGIN].max(), steps[BEGIN:, INSIDE].max()
+        most = np.maximum(scores[:, BEGIN] + begin, scores[:, INSIDE] + inside) - scores[:, OUTSIDE] - stay
+        most[:1] += max(stay, 0)
+        cost = begin - steps[OUTSIDE, BEGIN] - max(steps[BEGIN:, OUTSIDE].max() - stay, 0)
+        sums = np.concatenate([[0], np.cumsum(most)])
+        highest = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        return highest >= cost - 1e-6
+
+    def tagged(self, text: str) -> list[tuple[str, int, int]]:
+        """Spans of the most likely tags of all tokens."""
+        scores = self.scores(text)
+        edges = np.flatnonzero(np.diff(self._open(scores), prepend=False, append=False))
+        if not len(edges):
             return []
-        of, scores = [self._of(m[0]) for m in found], []
-        file_score = self._near(f"f{whole}")
-        none = (0.0, 0.0, 0.0)
-        for i, (own, *_) in enumerate(of):
-            parts = own, of[i - 1][1] if i else none, of[i - 2][2] if i > 1 else none, of[i + 1][3] if i + 1 < len(of) else none, file_score
-            scores.append([sum(p) for p in zip(*parts)])
-        tags = viterbi(scores, self.steps.tolist())
-        spans = []
-        for match, tag in zip(found, tags):
-            if tag == BEGIN:
-                spans.append(["tagged", *match.span()])
-            elif tag == INSIDE:
-                spans[-1][2] = match.end()
+        spans, found, steps = [], list(TOKEN.finditer(text)), self.steps.tolist()
+        outside = [[0.0, _NEVER, _NEVER]]
+        for start, end in edges.reshape(-1, 2).tolist():
+            # The tokens next to an open stretch are outside.
+            before, after = outside * (start > 0), outside * (end < len(found))
+            tags = viterbi(before + scores[start:end].tolist() + after, steps)[len(before):]
+            for match, tag in zip(found[start:end], tags):
+                if tag == BEGIN:
+                    spans.append(["tagged", *match.span()])
+                elif tag == INSIDE:
+                    spans[-1][2] = match.end()
         return [tuple(s) for s in spans]
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
@@ -166,7 +197,7 @@ def hide(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join(parts) + text[last:]
 
 
-# A run of token letters that holds a digit, or 20 and more of plain ones.
+# Places to learn from: a run of token letters that holds a digit, or 20 and more of plain ones.
 _CANDIDATE = re.compile(r"[A-Za-z+/_.=-]*[0-9][A-Za-z0-9+/_.=-]*|[A-Za-z+/_.=-]{20,}")
 CONTEXT = 40
 

@@ -177,6 +177,33 @@ def test_secret_patterns_and_tags():
     assert secret_scan.hide("a b c", [("hex", 2, 3)]) == "a [hex] c"
 
 
+def test_tags_cover_whole_texts():
+    # Made-up credentials of plain letters, which only their surroundings give away.
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    plain = lambda n: " ".join(letters(rng.randrange(2, 9)) for _ in range(n))
+    texts = [f"{plain(30)} password : {letters(14)} ; {plain(30)}" for _ in range(300)]
+    model = secret_scan.fit_texts(texts)
+    hidden = f"{plain(40)} passphrase : correcthorsebat ; {plain(40)}"
+    assert [hidden[a:b] for _, a, b in model.tagged(hidden)] == ["correcthorsebat"]
+    noise = np.random.default_rng(9)
+    for _ in range(60):
+        # Other weights give texts with many, few and no secrets, also at their ends.
+        weights = noise.normal(-0.3, 0.8, model.weights.shape)
+        weights[-1] = 0
+        steps = noise.normal(size=(3, 3))
+        steps[0, 2] = -1e6
+        other = secret_scan.SecretModel(model.features, weights, steps)
+        for text in ("one", " ", f"{plain(12)} password : {letters(14)} ; {plain(3)}"):
+            scores, expected = other.scores(text), []
+            for match, tag in zip(secret_scan.TOKEN.finditer(text), secret_scan.viterbi(scores.tolist(), steps.tolist()) if len(scores) else []):
+                if tag == 1:
+                    expected.append(["tagged", *match.span()])
+                elif tag == 2:
+                    expected[-1][2] = match.end()
+            assert other.tagged(text) == [tuple(e) for e in expected]
+
+
 def test_viterbi_equals_trying_all_tags():
     rng = np.random.default_rng(6)
     for _ in range(30):
