@@ -2,8 +2,7 @@
 
 Grouped facts are computed with plain aggregates, which Spark combines on the
 map side.  Sessions and the purchases behind a refund are small groups, so plain
-windows order them.  A user's whole history can be large: timelines use
-:mod:`eventlytics.operators.sequence`, which splits hot groups across tasks.
+windows order them.  A user's whole history can be large: timelines order it hour by hour.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlytics.functions.numeric import pct
-from eventlytics.functions.time import DEFAULT_TZ, local_day, seconds_between
+from eventlytics.functions.time import DEFAULT_TZ, hour_start, local_day, seconds_between
 from eventlytics.operators.analytics import first_visits
 
 def _zero() -> F.Column:
@@ -220,26 +219,34 @@ def visitor_retention(ev: DataFrame, days: int = 7, tz: str = DEFAULT_TZ) -> Dat
 def user_timeline(ev: DataFrame, users: list[str] | None = None) -> DataFrame:
     """Each chosen user's rows in order, numbered, with the previous row's type and gap.
 
-    Order within a user: ``event_time``, ``event_id``, ``ingested_at``.  The
-    scan is range-partitioned on that whole key (see ``ordered_scan``), so the
-    heaviest user is spread over many tasks like everyone else.
+    Order within a user: ``event_time``, ``event_id``, ``ingested_at``.  Windows order each
+    hour of a user by itself, so the heaviest user is spread over many tasks like everyone
+    else.  One row per user and hour tells how many rows came before and which was the last.
     """
-    from eventlytics.operators.sequence import ordered_scan
-
     rows = ev if users is None else ev.filter(F.col("user_id").isin(list(users)))
     rows = rows.select(
         "user_id", "event_id", "event_type", "event_time", "session_id", "course_id",
-        "amount", "error_code", "ingested_at",
+        "amount", "error_code", "ingested_at", hour_start("event_time").alias("hour"),
     )
-    scanned = ordered_scan(
-        rows, ["user_id"], ["event_time", "event_id", "ingested_at"], lag_cols=["event_type", "event_time"]
+    # The type comes last, so that rows equal in all else have one order in both steps.
+    order = ["event_time", "event_id", "ingested_at", "event_type"]
+    previous = F.struct("event_type", "event_time")
+    hours = rows.groupBy("user_id", "hour").agg(F.count("*").alias("rows"), F.max(F.struct(*order)).alias("last"))
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    starts = hours.select(
+        "user_id", "hour",
+        F.coalesce(F.sum("rows").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), _zero()).alias("before"),
+        F.lag(F.struct("last.event_type", "last.event_time")).over(by_hour).alias("last"),
     )
-    return scanned.select(
+    within = Window.partitionBy("user_id", "hour").orderBy(*order)
+    numbered = rows.join(starts, ["user_id", "hour"]).withColumn("seq", F.col("before") + F.row_number().over(within))
+    linked = numbered.withColumn("previous", F.coalesce(F.lag(previous).over(within), "last"))
+    return linked.select(
         "user_id",
         F.col("seq").cast("int").alias("seq"),
         "event_id", "event_type", "event_time", "session_id", "course_id", "amount", "error_code",
-        F.col("prev_event_type").alias("prev_type"),
-        seconds_between("event_time", "prev_event_time").alias("gap_seconds"),
+        F.col("previous.event_type").alias("prev_type"),
+        seconds_between("event_time", "previous.event_time").alias("gap_seconds"),
     )
 
 

@@ -24,7 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Remove checkpointed copies (ordered scans write one) once nothing references them.
+    # Remove checkpointed copies once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
