@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlytics.llm import bpe, language, packing, quality, search, secret_scan, set_join, toxicity
+from eventlytics.llm import bpe, centroids, divergence, language, packing, quality, search, secret_scan, set_join, toxicity
 from eventlytics.session import share_package
 
 KEEP_QUALITY = 0.7
@@ -111,3 +111,21 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles have a similarity of 0.85 or more."""
     return set_join.similar_groups(table(spark, folder, "documents"), 4, 85, 100)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of every source differ from the other sources and from its language as a whole."""
+    return divergence.audit(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding among 40, with squared distances and a digest of its centroid.
+
+    Components count in whole 256ths.  Embeddings of another length than 64, and those that hold
+    null or non-finite components, take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = table(spark, folder, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    found = centroids.cluster(vectors, 64, F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
