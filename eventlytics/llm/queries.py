@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlytics.llm import bpe, centroids, divergence, language, packing, quality, search, secret_scan, set_join, toxicity
+from eventlytics.llm import bpe, centroids, divergence, language, packing, page_text, quality, search, secret_scan, set_join, toxicity
 from eventlytics.session import share_package
 
 KEEP_QUALITY = 0.7
@@ -129,3 +129,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     found = centroids.cluster(vectors, 64, F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256))
     return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    return page_text.main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
