@@ -14,11 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlytics.operators import analytics, approx, audit, behavior, catalog, dashboard
+from eventlytics.operators import analytics, approx, audit, behavior, catalog, dashboard, forecast, recommend
 from eventlytics.operators.validate import stored_rows, valid_events, validate_courses, validate_events
-from eventlytics.plans import archive, load, metrics, startup
+from eventlytics.plans import archive, load, metrics, nightly, privacy, retention, startup
 from eventlytics.plans.catalog import merge_courses
 from eventlytics.session import work_dir
+from eventlytics.sources.files import write_days
 from eventlytics.sources.tables import (
     read_archive,
     read_course_updates,
@@ -47,6 +48,18 @@ RELOAD_DAY = dt.date(2026, 11, 15)
 # Rows that arrived after this instant form the batch of the metrics merge.
 MERGE_CUTOFF = dt.datetime(2026, 11, 20, 0, 0, tzinfo=KST)
 
+# The nightly run: the instants of the last run and of this one.
+LAST_RUN = dt.datetime(2026, 11, 24, 0, 0, tzinfo=KST)
+THIS_RUN = dt.datetime(2026, 11, 25, 0, 0, tzinfo=KST)
+# The weekly clean-up of the hot table, and users who asked to be erased.
+RETENTION_NOW = dt.datetime(2026, 11, 30, 0, 0, tzinfo=KST)
+ERASED_USERS = ("u00000000", "u00000007", "u00000042")
+# The moment from which the campaign's forecast looks a week ahead.
+FORECAST_AT = dt.datetime(2026, 11, 23, 0, 0, tzinfo=KST)
+# The range of a refresh of the whole dashboard: one KST week.
+REFRESH_START = dt.datetime(2026, 11, 16, 0, 0, tzinfo=KST)
+REFRESH_END = dt.datetime(2026, 11, 23, 0, 0, tzinfo=KST)
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_event_log(spark, table_path(folder, "event_log"))
@@ -108,6 +121,10 @@ def weekday_hour_profile(spark, folder):
     return analytics.weekday_hour_profile(_valid(spark, folder))
 
 
+def traffic_baseline(spark, folder):
+    return analytics.traffic_baseline(_valid(spark, folder))
+
+
 def recent_event_count(spark, folder):
     return analytics.recent_event_count(_valid(spark, folder), RECENT_NOW, RECENT_DAYS)
 
@@ -198,6 +215,11 @@ def dashboard_kpis(spark, folder):
     return dashboard.dashboard_kpis(_valid(spark, folder), RANGE_START, RANGE_END)
 
 
+def dashboard_refresh(spark, folder):
+    stored = read_stored_events(spark, _loaded(spark, folder, "dashboard_refresh"))
+    return dashboard.dashboard_refresh(stored, REFRESH_START, REFRESH_END)
+
+
 def hourly_error_status(spark, folder):
     return dashboard.hourly_error_status(_valid(spark, folder), RANGE_START, RANGE_END)
 
@@ -231,6 +253,14 @@ def refund_lag_profile(spark, folder):
     return behavior.refund_lag_profile(refund_match(spark, folder), _courses(spark, folder))
 
 
+def course_suggestions(spark, folder):
+    return recommend.course_suggestions(_valid(spark, folder), _courses(spark, folder))
+
+
+def buyer_forecast(spark, folder):
+    return forecast.buyer_forecast(_valid(spark, folder), FORECAST_AT)
+
+
 def error_context(spark, folder):
     return behavior.error_context(_valid(spark, folder))
 
@@ -394,6 +424,29 @@ def load_and_archive(spark, folder):
     )
 
 
+def nightly_update(spark, folder):
+    """Load what arrived up to the last run, then take in the next day's batch."""
+    tables, raw = nightly.LogTables.under(work_dir(spark, "nightly_update")), _raw(spark, folder)
+    nightly.nightly_update(spark, raw, tables, None, LAST_RUN)
+    return nightly.nightly_update(spark, raw, tables, LAST_RUN, THIS_RUN)
+
+
+def _both_tiers(spark, folder, name):
+    """Copies of the hot table and the given archive, by business day, for a job that changes them."""
+    hot = _loaded(spark, folder, name)
+    cold = hot.rsplit("/", 1)[0] + "/archive"
+    write_days(_archive(spark, folder), cold, compression="zstd")
+    return hot, cold
+
+
+def erase_users(spark, folder):
+    return privacy.erase_users(spark, ERASED_USERS, *_both_tiers(spark, folder, "erase_users"))
+
+
+def retention_run(spark, folder):
+    return retention.retention_run(spark, *_both_tiers(spark, folder, "retention_run"), RETENTION_NOW, KEEP_DAYS)
+
+
 def merge_daily_metrics(spark, folder):
     from pyspark.sql import functions as F
 

@@ -41,7 +41,7 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     third of the table burdens no task.
     """
     rows = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    rows = rows.withColumn("digest", F.md5("text"))
+    rows = rows.withColumn("digest", F.unhex(F.md5("text")))
     texts = rows.groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
     counts = rows.groupBy("lang", "digest", "source").agg(F.count("*").alias("copies"))
     held = counts.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "copies")).alias("held"))
@@ -56,10 +56,11 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flush() -> Iterator[pa.RecordBatch]:
         for (lang, source), (found, documents) in counts.items():
+            held = sorted(found)  # neighbours that begin alike take less room in the shuffle
             yield pa.record_batch({
-                "lang": pa.repeat(lang, len(found)), "source": pa.repeat(source, len(found)), "term": pa.array(list(found), pa.binary()),
-                "count": np.fromiter(found.values(), np.int64, len(found)),
-                "documents": np.fromiter(map(documents.__getitem__, found), np.int64, len(found))})
+                "lang": pa.repeat(lang, len(held)), "source": pa.repeat(source, len(held)), "term": pa.array(held, pa.binary()),
+                "count": np.fromiter(map(found.__getitem__, held), np.int64, len(held)),
+                "documents": np.fromiter(map(documents.__getitem__, held), np.int64, len(held))})
         counts.clear()
 
     for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlytics.functions.numeric import pct
-from eventlytics.functions.time import DEFAULT_TZ, local_day, local_hour
+from eventlytics.functions.time import DEFAULT_TZ, hour_start, local_day, local_hour
 
 def _zero() -> F.Column:
     return F.lit(0).cast("bigint")
@@ -256,3 +256,22 @@ def weekday_hour_profile(ev: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy("weekday", "hour_of_day")
     )
+
+
+def traffic_baseline(ev: DataFrame, days: int = 7) -> DataFrame:
+    """Every hour's rows against the median of the same hour on the ``days`` (an odd number) days before.
+
+    The grid has every hour from the first to the last row, empty ones included, so it grows with the
+    time span alone.  ``usual`` is NULL while the log is too young, and ``ratio`` also where it is 0.
+    """
+    counts = ev.groupBy(hour_start("event_time").alias("time")).agg(F.count(F.lit(1)).alias("events"))
+    grid = counts.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).filter("lo IS NOT NULL").select(
+        F.explode(F.sequence(F.unix_micros("lo"), F.unix_micros("hi"), F.lit(3_600_000_000))).alias("us")).select(F.timestamp_micros("us").alias("time"))
+    hours = grid.join(counts, "time", "left").select("time", F.coalesce("events", F.lit(0).cast("bigint")).alias("events"))
+    # Each hour lends its count to the same hour of the following days.
+    later = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("days")
+    lent = hours.select("time", "events", later).groupBy(
+        F.timestamp_micros(F.unix_micros("time") + F.col("days") * 86_400_000_000).alias("time")).agg(F.sort_array(F.collect_list("events")).alias("before"))
+    usual = F.when(F.size("before") == days, F.get("before", F.lit(days // 2)))
+    return hours.join(lent, "time", "left").select("time", "events", usual.alias("usual")).withColumn(
+        "ratio", F.when(F.col("usual") > 0, F.col("events") / F.col("usual"))).orderBy("time")

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the whole-log analyses (tables registered as views)."""
 
-from eventlytics.functions.sqltext import VALID_CTE_SQL, kst_day_sql, pct_sql
+from eventlytics.functions.sqltext import hour_start_sql, VALID_CTE_SQL, kst_day_sql, pct_sql
 
 _DAY = kst_day_sql()
 
@@ -123,3 +123,14 @@ SELECT CAST(isodow(timezone('Asia/Seoul', event_time)) AS INTEGER) AS weekday,
        CAST(hour(timezone('Asia/Seoul', event_time)) AS INTEGER) AS hour_of_day, count(*) AS cnt
 FROM v GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+TRAFFIC_BASELINE_SQL = f"""
+WITH {VALID_CTE_SQL},
+c AS (SELECT {hour_start_sql()} AS time, count(*) AS n FROM v GROUP BY 1),
+g AS (SELECT unnest(generate_series(min(time), max(time), INTERVAL 1 HOUR)) AS time FROM c HAVING count(*) > 0),
+h AS (SELECT g.time, coalesce(n, 0) AS events FROM g LEFT JOIN c ON c.time = g.time),
+u AS (SELECT a.time, CASE WHEN count(b.time) = 7 THEN CAST(median(b.events) AS BIGINT) END AS usual
+      FROM h a LEFT JOIN h b ON (epoch_us(a.time) - epoch_us(b.time)) IN (SELECT 86400000000 * unnest(range(1, 8))) GROUP BY 1)
+SELECT h.time, h.events, u.usual, CASE WHEN u.usual > 0 THEN h.events / u.usual END AS ratio
+FROM h JOIN u ON u.time = h.time ORDER BY 1
+"""

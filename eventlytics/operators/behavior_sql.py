@@ -145,3 +145,14 @@ SELECT entry_course_id, 1 AS step_no, 'page_view' AS step, r1 AS reached, CAST(N
 UNION ALL SELECT entry_course_id, 2, 'enroll', r2, {pct_sql('r2', 'r1', 1, 5)} FROM s
 UNION ALL SELECT entry_course_id, 3, 'purchase', r3, {pct_sql('r3', 'r2', 1, 5)} FROM s
 """
+
+COURSE_SUGGESTIONS_SQL = f"""
+WITH {VALID_CTE_SQL},
+e AS (SELECT DISTINCT user_id, course_id FROM v WHERE event_type = 'enroll' AND course_id IN (SELECT course_id FROM courses)),
+t AS (SELECT a.course_id AS a, b.course_id AS b, count(*) AS n
+      FROM e a JOIN e b ON a.user_id = b.user_id AND a.course_id <> b.course_id GROUP BY 1, 2),
+s AS (SELECT e.user_id, t.b AS course_id, CAST(sum(n) AS BIGINT) AS score FROM e JOIN t ON t.a = e.course_id GROUP BY 1, 2),
+k AS (SELECT s.*, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, course_id) AS rank
+      FROM s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.user_id = s.user_id AND e.course_id = s.course_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, course_id, score FROM k WHERE rank <= 5
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlytics.functions.numeric import pct
-from eventlytics.functions.time import DEFAULT_TZ, day_bounds, hour_start, local_day, signed_amount, status_colour
+from eventlytics.functions.time import DEFAULT_TZ, day_bounds, day_start, hour_start, local_day, signed_amount, status_colour
 from eventlytics.operators.analytics import first_visits, top_users
 
 def _zero() -> F.Column:
@@ -181,3 +181,41 @@ def dashboard(ev: DataFrame, start: dt.datetime, end: dt.datetime) -> dict[str,
         "hourly_error_status": hourly_error_status(ev, start, end),
         "dashboard_kpis": dashboard_kpis(ev, start, end),
     }
+
+
+def dashboard_refresh(stored: DataFrame, start: dt.datetime, end: dt.datetime, tz: str = DEFAULT_TZ) -> DataFrame:
+    """All eight panels for one range as (panel, time, label, value), from a stored table with day partitions.
+
+    The range is read twice: once counted per hour, day and event type, which feeds six panels, and once per
+    user.  Only first visits look at days before it.  Headline panels have a row for an empty range too.
+    """
+    rows = in_range(stored, start, end, tz)
+    amount = F.col("amount").cast("bigint")
+    cells = rows.groupBy(hour_start("event_time").alias("hour"), local_day("event_time", tz).alias("day"), "event_type").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(amount).alias("amount"))
+    paid, refunded = (F.coalesce(F.sum(F.when(F.col("event_type") == t, F.col("amount"))), _zero()) for t in ("purchase", "refund"))
+    nothing = F.lit(None)
+
+    def panel(name: str, df: DataFrame, value: F.Column, time: F.Column = nothing, label: F.Column = nothing) -> DataFrame:
+        return df.select(F.lit(name).alias("panel"), time.cast("timestamp").alias("time"), label.cast("string").alias("label"),
+                         value.cast("decimal(22,2)").alias("value"))
+
+    total = F.coalesce(F.sum("cnt"), _zero())
+    errors = F.coalesce(F.sum(F.when(F.col("event_type") == "error", F.col("cnt"))), _zero())
+    headline = cells.agg(F.map_from_arrays(
+        F.array(F.lit("kpi_total_events"), F.lit("kpi_error_rate"), F.lit("kpi_net_revenue")),
+        F.array(*[v.cast("decimal(22,2)") for v in (total, _error_rate(errors, total), paid - refunded)])).alias("tiles"))
+    bars = cells.groupBy("day").agg(paid.alias("purchase_amount"), refunded.alias("refund_amount")).unpivot(
+        "day", ["purchase_amount", "refund_amount"], "label", "amount")
+    panels = [
+        headline.select(F.explode("tiles").alias("panel", "value")).select("panel", nothing.cast("timestamp").alias("time"), nothing.cast("string").alias("label"), "value"),
+        panel("kpi_new_visitors", kpi_new_visitors(stored, start, end), F.col("new_visitors")),
+        panel("hourly_series", cells.groupBy("hour", "event_type").agg(F.sum("cnt").alias("cnt")), F.col("cnt"), F.col("hour"), F.col("event_type")),
+        panel("daily_revenue_bars", bars, F.col("amount"), day_start("day", tz), F.col("label")),
+        panel("event_type_counts", cells.groupBy("event_type").agg(F.sum("cnt").alias("cnt")), F.col("cnt"), label=F.col("event_type")),
+        panel("top_users_in_range", top_users(rows, 10), F.col("event_cnt"), label=F.col("user_id")),
+    ]
+    out = panels[0]
+    for other in panels[1:]:
+        out = out.unionByName(other)
+    return out

@@ -7,6 +7,7 @@ from eventlytics.functions.sqltext import (
     VALID_CTE_SQL,
     hour_start_sql,
     kst_day_sql,
+    kst_midnight_sql,
     pct_sql,
     status_sql,
 )
@@ -67,3 +68,24 @@ h AS (SELECT {hour_start_sql()} AS time, count(*) FILTER (WHERE event_type = 'er
 k AS (SELECT *, {pct_sql('errors', 'total', 2, 5)} AS error_rate_pct FROM h)
 SELECT time, errors, total, error_rate_pct, {status_sql('error_rate_pct')} AS status FROM k ORDER BY time
 """
+
+# All panels for the KST week from 2026-11-16 to 2026-11-23.
+DASHBOARD_REFRESH_SQL = f"""
+WITH {VALID_CTE_SQL}, r AS (SELECT * FROM v WHERE event_time BETWEEN TIMESTAMPTZ '2026-11-15 15:00:00+00' AND TIMESTAMPTZ '2026-11-22 15:00:00+00'),
+f AS (SELECT min(event_time) AS first_visit FROM v WHERE event_type = 'page_view' GROUP BY user_id),
+b AS (SELECT {kst_day_sql()} AS day, coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0) AS p,
+             coalesce(sum(amount) FILTER (WHERE event_type = 'refund'), 0) AS r FROM r GROUP BY 1),
+u AS (SELECT user_id, count(*) AS n FROM r GROUP BY 1 ORDER BY n DESC, user_id LIMIT 10),
+k(panel, time, label, value) AS (
+  SELECT 'kpi_total_events', NULL::TIMESTAMPTZ, NULL::VARCHAR, count(*)::DECIMAL(22,2) FROM r
+  UNION ALL SELECT 'kpi_error_rate', NULL, NULL, {_RATE} FROM r
+  UNION ALL SELECT 'kpi_net_revenue', NULL, NULL, {_NET} FROM r
+  UNION ALL SELECT 'kpi_new_visitors', NULL, NULL, count(*) FROM f
+            WHERE first_visit BETWEEN TIMESTAMPTZ '2026-11-15 15:00:00+00' AND TIMESTAMPTZ '2026-11-22 15:00:00+00'
+  UNION ALL SELECT 'hourly_series', {hour_start_sql()}, event_type, count(*) FROM r GROUP BY 2, 3
+  UNION ALL SELECT 'daily_revenue_bars', {kst_midnight_sql('day')}, 'purchase_amount', p FROM b
+  UNION ALL SELECT 'daily_revenue_bars', {kst_midnight_sql('day')}, 'refund_amount', r FROM b
+  UNION ALL SELECT 'event_type_counts', NULL, event_type, count(*) FROM r GROUP BY 3
+  UNION ALL SELECT 'top_users_in_range', NULL, user_id, n FROM u)
+SELECT * FROM k
+"""

@@ -101,3 +101,30 @@ SELECT a.*, (b.day IS NULL OR a.total <> b.total OR a.errors <> b.errors
              OR a.purchase_amount <> b.purchase_amount OR a.refund_amount <> b.refund_amount) AS touched
 FROM a LEFT JOIN b ON b.day = a.day ORDER BY a.day
 """
+
+# The batch of one nightly run: rows that arrived on 2026-11-24 KST.
+NIGHTLY_UPDATE_SQL = f"""
+WITH {VALID_CTE_SQL}, d AS (SELECT *, {kst_day_sql()} AS event_date FROM v WHERE ingested_at <= TIMESTAMPTZ '2026-11-24 15:00:00+00')
+SELECT event_date, count(*) FILTER (WHERE ingested_at > TIMESTAMPTZ '2026-11-23 15:00:00+00') AS added_rows,
+       count(*) AS hot_rows, count(*) AS archived_rows
+FROM d GROUP BY 1 HAVING added_rows > 0 ORDER BY 1
+"""
+
+ERASE_USERS_SQL = f"""
+WITH {_STORED}, t AS (SELECT 'hot' AS tier, event_date, user_id FROM s UNION ALL SELECT 'archive', event_date, user_id FROM event_archive)
+SELECT tier, event_date, count(*) FILTER (WHERE user_id IN ('u00000000', 'u00000007', 'u00000042')) AS erased_rows,
+       count(*) FILTER (WHERE user_id NOT IN ('u00000000', 'u00000007', 'u00000042')) AS kept_rows
+FROM t GROUP BY 1, 2 HAVING erased_rows > 0 ORDER BY 1, 2
+"""
+
+# Days before 2026-11-23 move to the archive; those that it lacks or holds otherwise are exported anew.
+RETENTION_RUN_SQL = f"""
+WITH {_VERIFY},
+e AS (SELECT DISTINCT event_date AS day FROM s WHERE event_date < DATE '2026-11-23'),
+x AS (SELECT day FROM e WHERE day NOT IN (SELECT event_date FROM ver WHERE missing = 0 AND extra = 0)),
+live AS (SELECT DISTINCT event_date AS day FROM s),
+h AS (SELECT {_COLS8} FROM s UNION ALL SELECT {_COLS8} FROM event_archive WHERE event_date NOT IN (SELECT day FROM live))
+SELECT m.day, CASE WHEN m.day IN (SELECT day FROM live) AND m.day >= DATE '2026-11-23' THEN 'hot' ELSE 'archive' END AS tier,
+       m.day IN (SELECT day FROM x) AS exported, m.* EXCLUDE (day)
+FROM {daily_metrics_sql('h')} m ORDER BY m.day
+"""

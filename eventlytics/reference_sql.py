@@ -80,4 +80,10 @@ REFERENCE_SQL = {
     "stream_session_rollup": st.STREAM_SESSION_ROLLUP_SQL,
     "stream_refund_match": st.STREAM_REFUND_MATCH_SQL,
     "stream_new_visitors": st.STREAM_NEW_VISITORS_SQL,
+    "traffic_baseline": a.TRAFFIC_BASELINE_SQL,
+    "course_suggestions": b.COURSE_SUGGESTIONS_SQL,
+    "dashboard_refresh": d.DASHBOARD_REFRESH_SQL,
+    "nightly_update": t.NIGHTLY_UPDATE_SQL,
+    "erase_users": t.ERASE_USERS_SQL,
+    "retention_run": t.RETENTION_RUN_SQL,
 }
