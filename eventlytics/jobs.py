@@ -488,7 +488,7 @@ def stream_daily_revenue(spark, folder):
 def stream_error_alerts(spark, folder):
     from eventlytics.streaming import jobs as streams
 
-    return streams.stream_error_alerts(spark, _log_stream(spark, folder), work_dir(spark, "stream_error_alerts"))
+    return streams.stream_error_alerts(spark, _log_stream(spark, folder), work_dir(spark, "stream_error_alerts"), input_ended=True)
 
 
 def stream_session_rollup(spark, folder):
@@ -500,7 +500,7 @@ def stream_session_rollup(spark, folder):
 def stream_refund_match(spark, folder):
     from eventlytics.streaming import jobs as streams
 
-    return streams.stream_refund_match(spark, _log_stream(spark, folder), work_dir(spark, "stream_refund_match"))
+    return streams.stream_refund_match(spark, _log_stream(spark, folder), work_dir(spark, "stream_refund_match"), input_ended=True)
 
 
 def stream_new_visitors(spark, folder):

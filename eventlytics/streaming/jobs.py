@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlytics.functions.numeric import pct
@@ -27,7 +28,7 @@ from eventlytics.functions.rules import is_valid_event
 from eventlytics.functions.time import DEFAULT_TZ, day_start, hour_start, local_day, seconds_between, status_colour
 from eventlytics.operators.behavior import refund_match
 from eventlytics.operators.validate import invalid_events
-from eventlytics.schema import LOG_COLUMNS, RAW_EVENTS
+from eventlytics.schema import EVENT_FIELDS, LOG_COLUMNS, RAW_EVENTS
 from eventlytics.sources.tables import read_stored_events
 from eventlytics.streaming.source import latest_per_key, read_batches, run_available, write_batch
 
@@ -129,15 +130,16 @@ def _alert_rows(hours: DataFrame) -> DataFrame:
 
 
 def stream_error_alerts(
-    spark: SparkSession, stream: DataFrame, out: str, close_after_hours: int = 2, flush: bool = True
+    spark: SparkSession, stream: DataFrame, out: str, close_after_hours: int = 2, input_ended: bool = False
 ) -> DataFrame:
     """One alert per epoch hour whose error rate is yellow or red, raised once the hour closes.
 
     The arrival clock is the latest ``ingested_at`` seen; an hour closes when
     the clock passes its end plus the grace, and its counts are then final
     (later rows are not counted).  Each micro-batch writes the alerts of the
-    hours that closed during it.  With ``flush`` the hours still open when the
-    input is exhausted are alerted too, as a bounded replay has no later rows.
+    hours that closed during it.  Open hours wait for the next run, unless the
+    caller says that the ``input_ended``: then they are closed as they are, and
+    rows that arrive for them after all raise no second alert.
     """
     agg = (
         _counted_hours(stream, close_after_hours)
@@ -169,19 +171,27 @@ def stream_error_alerts(
             newly = newly & (closes >= F.lit(before))
         # Only hours that can close in this batch are read back, newest version each.
         updates = spark.read.parquet(f"{out}/updates").filter((F.col("batch_id") <= batch_id) & newly)
-        write_batch(_alert_rows(latest_per_key(updates, ["time"])), f"{out}/alerts", batch_id)
+        hours = latest_per_key(updates, ["time"])
+        ended = read_batches(spark, f"{out}/ended")
+        if ended is not None:
+            hours = hours.join(ended.select("time").distinct(), "time", "left_anti")
+        write_batch(_alert_rows(hours), f"{out}/alerts", batch_id)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(on_batch), f"{out}/_checkpoint")
-    schema = "time timestamp, errors bigint, total bigint, error_rate_pct decimal(5,2), status string"
+    updates, ended = (read_batches(spark, f"{out}/{name}") for name in ("updates", "ended"))
+    if input_ended and updates is not None:
+        latest, now = updates.agg(F.max("batch_id"), F.max("last_arrival")).first()
+        still_open = latest_per_key(updates, ["time"]).filter(F.col("time") + _hours(grace) >= F.lit(now))
+        if ended is not None:
+            still_open = still_open.join(ended.select("time").distinct(), "time", "left_anti")
+        if ended is None or ended.agg(F.max("batch_id")).first()[0] != latest:
+            write_batch(still_open, f"{out}/ended", latest)
+        ended = read_batches(spark, f"{out}/ended")
+    raised = spark.createDataFrame([], "time timestamp, errors bigint, total bigint, error_rate_pct decimal(5,2), status string")
     alerts = read_batches(spark, f"{out}/alerts")
-    raised = spark.createDataFrame([], schema) if alerts is None else alerts.drop("batch_id")
-    if flush:
-        updates = read_batches(spark, f"{out}/updates")
-        if updates is not None:
-            hours = latest_per_key(updates, ["time"])
-            now = updates.agg(F.max("last_arrival")).first()[0]
-            still_open = hours.filter(F.col("time") + _hours(grace) >= F.lit(now))
-            raised = raised.unionByName(_alert_rows(still_open))
+    for found in (alerts, None if ended is None else _alert_rows(ended)):
+        if found is not None:
+            raised = raised.unionByName(found.select(raised.columns))
     return raised.orderBy("time")
 
 
@@ -311,8 +321,11 @@ def stream_dedupe_events(
     return spark.read.schema(RAW_EVENTS).parquet(f"{out}/kept")
 
 
+_MONEY = T.StructType([*EVENT_FIELDS, T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())])
+
+
 def stream_refund_match(
-    spark: SparkSession, stream: DataFrame, out: str, max_delay_hours: int = 24, flush: bool = True,
+    spark: SparkSession, stream: DataFrame, out: str, max_delay_hours: int = 24, input_ended: bool = False,
     tz: str = DEFAULT_TZ,
 ) -> DataFrame:
     """Match refunds to purchases as both arrive; a refund is decided once its candidates are in.
@@ -323,18 +336,24 @@ def stream_refund_match(
     refund is matched (with the same rules as ``refund_match``) and written
     once.  Taking-part rows are stored by business day, and each micro-batch
     reads back only the days its refunds and their 72-hour windows can reach.
-    With ``flush`` the refunds still waiting when the input is exhausted are
-    decided at the end.
+    Refunds still waiting at the end are left for the next run, unless the caller
+    says that the ``input_ended``: then they are decided with what is there, for good.
     """
     wait = max_delay_hours - 1
     reach = dt.timedelta(hours=max_delay_hours + 72 + 24)
 
     def stored_since(clock) -> DataFrame:
-        stored = spark.read.parquet(f"{out}/money")
+        # With a fixed schema, batches without purchases and refunds may leave no file.
+        stored = spark.read.schema(_MONEY).parquet(f"{out}/money")
         if clock is None:
             return stored
         return stored.filter(F.col("event_date") >= F.lit((clock - reach).date()))
 
+    def decided_upto() -> int:
+        """The last batch whose refunds were all decided because the input had ended, or -1."""
+        ended = read_batches(spark, f"{out}/ended")
+        return -1 if ended is None else ended.agg(F.max("batch_id")).first()[0]
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.select(*LOG_COLUMNS, "ingested_at").persist()
         clock = df.agg(F.max("ingested_at")).first()[0]
@@ -346,34 +365,43 @@ def stream_refund_match(
         ).select(*LOG_COLUMNS, local_day("event_time", tz).alias("event_date"), F.lit(batch_id).alias("batch_id"))
         (money.repartitionByRange("event_date", "event_time").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(f"{out}/money"))
+        if clock is None:
+            return
         clocks = spark.read.parquet(f"{out}/clock").filter(F.col("batch_id") <= batch_id)
         now = clocks.agg(F.max("c")).first()[0]
         before = clocks.filter(F.col("batch_id") < batch_id).agg(F.max("c")).first()[0]
         df.unpersist()
         stored = stored_since(before).filter(F.col("batch_id") <= batch_id)
-        write_batch(_decide(stored, now, before, batch_id, wait), f"{out}/matches", batch_id)
+        write_batch(_decide(stored, now, before, batch_id, wait, decided_upto()), f"{out}/matches", batch_id)
 
     run_available(stream.writeStream.foreachBatch(on_batch), f"{out}/_checkpoint")
     schema = ("refund_id string, user_id string, course_id string, purchase_id string, lag_seconds double, "
               "status string")
-    matches = read_batches(spark, f"{out}/matches")
-    decided = spark.createDataFrame([], schema) if matches is None else matches.drop("batch_id")
-    if flush and read_batches(spark, f"{out}/clock") is not None:
-        now = spark.read.parquet(f"{out}/clock").agg(F.max("c")).first()[0]
-        decided = decided.unionByName(_decide(stored_since(now), None, now, None, wait))
+    clocks = read_batches(spark, f"{out}/clock")
+    if input_ended and clocks is not None:
+        latest, now = clocks.agg(F.max("batch_id"), F.max("c")).first()
+        if now is not None and latest > (upto := decided_upto()):
+            write_batch(_decide(stored_since(now), None, now, None, wait, upto), f"{out}/matches_at_end", latest)
+            # Written last: from here on these refunds count as decided.
+            write_batch(clocks.limit(1).select("c"), f"{out}/ended", latest)
+    decided = spark.createDataFrame([], schema)
+    for name in ("matches", "matches_at_end"):
+        found = read_batches(spark, f"{out}/{name}")
+        if found is not None:
+            decided = decided.unionByName(found.select(decided.columns))
     return decided
 
 
-def _decide(stored: DataFrame, now, before, batch_id, wait_hours: int) -> DataFrame:
+def _decide(stored: DataFrame, now, before, batch_id, wait_hours: int, decided_upto: int = -1) -> DataFrame:
     """Match the refunds that became decidable between the clocks ``before`` and ``now``.
 
     A refund is decidable when the clock has passed its time plus ``wait_hours``.
     It is decided in this step if it is decidable now (or ``now`` is None, the
     final flush) and was not decidable before, or arrived in this batch after
-    its decision time had already passed.
+    its decision time had already passed.  Refunds of batches up to ``decided_upto`` are decided already.
     """
     due = F.col("event_time") + _hours(wait_hours)
-    refunds = stored.filter(F.col("event_type") == "refund")
+    refunds = stored.filter((F.col("event_type") == "refund") & (F.col("batch_id") > decided_upto))
     ready = F.lit(True) if now is None else due < F.lit(now)
     decided_before = F.lit(False) if before is None else (due < F.lit(before))
     if batch_id is not None:

@@ -34,8 +34,8 @@ def arrivals(tmp_path_factory):
     return table, files
 
 
-def _run_in_two_parts(spark, job, files, tmp_path):
-    """Run ``job`` over the first half of the files, stop, add the rest, resume."""
+def _run_in_two_parts(spark, job, files, tmp_path, **at_end):
+    """Run ``job`` over the first half of the files, stop, add the rest, resume with the arguments ``at_end``."""
     stream_dir = tmp_path / "stream"
     stream_dir.mkdir()
     out = str(tmp_path / "out")
@@ -46,7 +46,7 @@ def _run_in_two_parts(spark, job, files, tmp_path):
             job(spark, read_log_stream(spark, str(stream_dir), max_files_per_trigger=1), out)
         dst.write_bytes(open(src, "rb").read())
         os.utime(dst, (base + i * 10, base + i * 10))
-    return job(spark, read_log_stream(spark, str(stream_dir), max_files_per_trigger=1), out), str(stream_dir)
+    return job(spark, read_log_stream(spark, str(stream_dir), max_files_per_trigger=1), out, **at_end), str(stream_dir)
 
 
 JOBS = {
@@ -59,10 +59,15 @@ JOBS = {
 }
 
 
+# Jobs that decide each hour or refund once.
+DECIDING = {"stream_error_alerts", "stream_refund_match"}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_stream_matches_reference_after_restart(spark, arrivals, tmp_path, name):
     _, files = arrivals
-    result, folder = _run_in_two_parts(spark, JOBS[name], files, tmp_path)
+    at_end = {"input_ended": True} if name in DECIDING else {}
+    result, folder = _run_in_two_parts(spark, JOBS[name], files, tmp_path, **at_end)
     con = duck(data_dir("sf0.001"))
     con.execute("CREATE OR REPLACE VIEW event_log AS SELECT * FROM read_parquet('" + folder + "/*.parquet')")
     ok, message = compare(result, con, REFERENCE_SQL[name])
@@ -129,3 +134,31 @@ def test_streamed_refunds_match_as_in_a_batch(spark):
     valid = spark.read.parquet(f"{folder}/event_log.parquet").filter(is_valid_event())
     batch = refund_match(valid.filter("ingested_at <= event_time + INTERVAL 24 HOURS"))
     assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+
+
+@pytest.mark.parametrize("name", sorted(DECIDING))
+def test_decisions_stand_when_the_input_goes_on(spark, arrivals, tmp_path, name):
+    """Each run gives what earlier ones decided, and decides nothing twice, even after an end that was none."""
+    _, files = arrivals
+    folder, seen = tmp_path / "stream", []
+    folder.mkdir()
+    for i, source in enumerate(files):
+        (folder / f"{i}.parquet").write_bytes(open(source, "rb").read())
+        for ended in (False, i == 1, i == 3):
+            rows = sorted(map(str, JOBS[name](spark, read_log_stream(spark, str(folder)), str(tmp_path / "out"), input_ended=ended).collect()))
+            assert not seen or set(seen) <= set(rows)
+            seen = rows
+    table = JOBS[name](spark, read_log_stream(spark, str(folder)), str(tmp_path / "out"), input_ended=True)
+    assert seen and sorted(map(str, table.collect())) == seen
+    if name == "stream_error_alerts":
+        assert table.select("time").distinct().count() == len(seen)
+
+
+@pytest.mark.parametrize("rows", ["event_type = 'page_view'", "false"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_streams_without_the_rows_they_look_for(spark, tmp_path, name, rows):
+    log = spark.read.parquet(os.path.join(data_dir("sf0.001"), "event_log.parquet")).filter(rows)
+    log.coalesce(1).write.parquet(str(tmp_path / "log"))
+    at_end = {"input_ended": True} if name in DECIDING else {}
+    found = JOBS[name](spark, read_log_stream(spark, str(tmp_path / "log")), str(tmp_path / "out"), **at_end)
+    assert found.count() == 0 or rows != "false" and name not in DECIDING
