@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlytics.llm.bpe import BYTE_LEVEL_SPLIT, byte_letters
+from eventlytics.llm.bpe import BYTE_LEVEL_SPLIT, byte_letters, encoder
 
 SHARD_DOCUMENTS = 20_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -43,6 +43,14 @@ def byte_level_tokenizer(path: str) -> tiktoken.Encoding:
     return _LOADED[path]
 
 
+def token_ids(text: str, tokenizer: str) -> np.ndarray:
+    """Ids of a text.  Runs of blanks too long for the split pattern's engine go through the merge rounds instead."""
+    try:
+        return np.array(byte_level_tokenizer(tokenizer).encode(text, allowed_special="all"), "<u4")
+    except ValueError:
+        return np.frombuffer(next(iter(encoder(tokenizer).encode_batch([text]))), "<u4")
+
+
 def cut(doc_id: int, ids: np.ndarray, room: int) -> Iterator[tuple]:
     """Pieces of one document: the remainder first, then full sequences."""
     start, end = 0, (len(ids) - 1) % room + 1
@@ -56,12 +64,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, room: int = 1024, end_id:
     """Pieces of every document of (doc_id, text); null texts are empty and give their end mark alone."""
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_level_tokenizer(tokenizer).encode
         columns = [c.split()[0] for c in PIECES.split(", ")]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                rows += cut(doc_id, np.array([*encode(text or "", allowed_special="all"), end_id], "<u4"), room)
+                rows += cut(doc_id, np.append(token_ids(text or "", tokenizer), np.uint32(end_id)), room)
             yield pd.DataFrame(rows, columns=columns)
 
     return documents.select("doc_id", "text").mapInPandas(tokenise, PIECES)
