@@ -13,8 +13,9 @@ set that stands in fewer long lists than that leaves them all: it still meets ev
 similar set in a short one.
 
 Sets that meet on a signature fall into one cluster.  Inside a cluster, scanning the inverted
-lists of its rarest n-grams gives the sets to compare exactly.  A cluster too large for one task is cut into
-blocks, and each pair of blocks is a task.  Tasks return what they join as stars, never
+lists of its rarest n-grams gives the sets to compare exactly.  A cluster too large for one task is mostly a
+chain of sets with little in common.  It is taken apart into groups around the smallest id of each signature, which
+still hold every two sets that share one.  A group too large in itself is cut into blocks, and each pair of blocks is a task.  Tasks return what they join as stars, never
 all pairs, and the stars of all tasks make up the groups.
 """
 
@@ -291,7 +292,7 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
     long_lists = F.count_if(F.col("met") > LONG_LIST).over(Window.partitionBy("doc_id", "tag"))
     useful = shared.withColumn("long_lists", long_lists).where((F.col("met") <= LONG_LIST) | (F.col("long_lists") >= F.col("tag").bitwiseAND(F.lit(0xFFFF))))
     first = F.first("doc_id").over(Window.partitionBy("signature").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    meetings = useful.select("doc_id", first.alias("first")).where("doc_id <> first").distinct()
+    meetings = useful.select("doc_id", first.alias("first")).where("doc_id <> first").distinct().checkpoint()
     clusters = components(meetings.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
     # Equal texts are one class, which its smallest id stands for in every cluster that one of them is in.
@@ -299,9 +300,18 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
     classes = worded.join(worded.groupBy("digest").agg(F.min("doc_id").alias("same")), "digest").select("doc_id", "same", "n_shingles")
     members = clusters.join(classes, clusters["node"] == classes["doc_id"]).select(
         F.col("same").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles").distinct()
-    # Blocks of bounded size for every cluster, and for each text the pairs of blocks it takes part in.
-    blocks = members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("grams")).where("texts > 1").select(
-        "cluster", F.greatest(F.ceil(F.col("grams") / BLOCK_GRAMS), F.ceil(F.col("texts") / BLOCK_TEXTS)).alias("blocks"))
+    def in_blocks(members: DataFrame) -> DataFrame:
+        """The number of blocks of bounded size for every cluster."""
+        return members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("grams")).where("texts > 1").select(
+            "cluster", F.greatest(F.ceil(F.col("grams") / BLOCK_GRAMS), F.ceil(F.col("texts") / BLOCK_TEXTS)).alias("blocks"))
+
+    large = in_blocks(members).where("blocks > 1").select("cluster")
+    chained = clusters.join(large, clusters["component"] == large["cluster"], "left_semi").select(F.col("node").alias("doc_id"))
+    around = meetings.union(meetings.select("first", "first")).join(chained, "doc_id", "left_semi").join(classes, "doc_id").select(
+        F.col("same").alias("doc_id"), F.col("first").alias("cluster"), "n_shingles").distinct()
+    members = members.join(large, "cluster", "left_anti").select("doc_id", "cluster", "n_shingles").union(around)
+    # For each text the pairs of blocks it takes part in.
+    blocks = in_blocks(members)
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     placed = members.join(blocks, "cluster").select("doc_id", "cluster", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tasks = placed.select("doc_id", "cluster", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))

@@ -60,10 +60,17 @@ def test_packing_places_every_token_once(spark, made_up):
     assert packing.pack(documents(spark, []), path).count() == 0
 
 
+def test_very_long_runs_give_the_ids_of_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    known = Tokenizer.from_file(path)
+    for text in (" " * 1_000_000, "a" * 1_000_000, "\n" * 1_000_000, f"x {' ' * 700_000}<|endoftext|> y{' ' * 600_000}"):
+        assert packing.token_ids(text, path).tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     lengths = np.random.default_rng(1).integers(1, 101, 500)
     sequences, _ = packing.best_fit(lengths, 100)
-    rooms, expected = [], []
+    rooms, expected, free = [], [], {}
     for i in np.argsort(-lengths, kind="stable"):
         fits = [(r, n) for n, r in enumerate(rooms) if r >= lengths[i]]
         if not fits:
@@ -71,7 +78,11 @@ def test_best_fit_takes_the_tightest_open_sequence():
             fits = [(100, len(rooms) - 1)]
         rooms[min(fits)[1]] -= lengths[i]
         expected.append(min(fits)[0])
-    assert len(rooms) == len(set(sequences))
+    for i in np.argsort(-lengths, kind="stable"):
+        # Each piece found its sequence with as little room as the tightest one.
+        assert free.get(sequences[i], 100) == expected.pop(0)
+        free[sequences[i]] = free.get(sequences[i], 100) - lengths[i]
+    assert len(rooms) == len(set(sequences)) == len(free)
 
 
 def test_top_k_equals_full_search(spark):
@@ -97,8 +108,10 @@ def test_conversations_read_back_as_written(spark):
     assert got == {1: ([("user", "</s>[INST] &lt; <s/>"), ("user", ""), ("assistant", "a\n<s>"), ("assistant", "")], "a\n<s>"), 2: ([("", "x"), ("a\nb", "&amp;")], "")}
 
 
-@pytest.mark.parametrize("words,part", [(4, 85), (5, 80)])
-def test_similar_groups_equal_brute_force(spark, made_up, words, part):
+@pytest.mark.parametrize("words,part,room", [(4, 85, None), (5, 80, None), (4, 85, 3), (5, 80, 2)])
+def test_similar_groups_equal_brute_force(spark, made_up, monkeypatch, words, part, room):
+    if room:  # so little room that clusters are taken apart and groups cut into blocks
+        monkeypatch.setattr(set_join, "BLOCK_TEXTS", room)
     sets = []
     for text in made_up:
         found = (text or "").lower().replace("\x1c", "_").split()
