@@ -34,9 +34,14 @@ def drop_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     Rows without an id are dropped.  Rows that repeat both id and text are one document and
     leave one row; an id with several texts keeps each of them.
     """
-    groups = set_join.similar_groups(documents, 5, 80, 100)
-    kept = documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    path = work_dir(spark, "copies")
+    groups = set_join.similar_groups(documents, 5, 80, 100).groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("kept"))
+    groups.where("times > 1 or doc_id <> kept").write.parquet(path)
+    # As a written table the exceptions have a known size; while they are few, no text is shuffled.
+    found = spark.read.parquet(path)
+    once = documents.where("doc_id is not null").join(found.select("doc_id"), "doc_id", "left_anti")
+    again = documents.join(found.where("doc_id = kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(again)
 
 
 def hide_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
