@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlytics.session import ensure_checkpoint_dir
+from eventlytics.session import ensure_checkpoint_dir, work_dir
 
 HELD_TERMS = 600_000
 PARTS = 1_000_000_000
@@ -150,7 +150,10 @@ def audit(documents: DataFrame, least: int = 3, top: int = 200) -> DataFrame:
     totals = uses.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")]).distinct().join(
         totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "kept", "lang_total"])
-    groups = groups.withColumn("none", _share(F.lit(0), F.col("total"), F.col("kept"))).checkpoint()
+    # As a written table the groups have a known size; while it is small, the terms are not shuffled to meet them.
+    path = work_dir(documents.sparkSession, "source-groups")
+    groups.withColumn("none", _share(F.lit(0), F.col("total"), F.col("kept"))).write.parquet(path)
+    groups = documents.sparkSession.read.parquet(path)
 
     shares = uses.join(groups, ["lang", "source"]).select(
         "lang", "term", "source", "none", _share(F.col("count"), F.col("total"), F.col("kept")).alias("share"),
