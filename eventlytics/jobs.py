@@ -14,9 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlytics.operators import analytics, approx, audit, behavior, catalog, dashboard, forecast, recommend
+from eventlytics.operators import analytics, approx, audit, behavior, catalog, creator, dashboard, forecast, recommend, visits
 from eventlytics.operators.validate import stored_rows, valid_events, validate_courses, validate_events
-from eventlytics.plans import archive, load, metrics, nightly, privacy, retention, startup
+from eventlytics.plans import archive, load, metrics, nightly, privacy, retention, startup, upkeep
 from eventlytics.plans.catalog import merge_courses
 from eventlytics.session import work_dir
 from eventlytics.sources.files import write_days
@@ -51,6 +51,9 @@ MERGE_CUTOFF = dt.datetime(2026, 11, 20, 0, 0, tzinfo=KST)
 # The nightly run: the instants of the last run and of this one.
 LAST_RUN = dt.datetime(2026, 11, 24, 0, 0, tzinfo=KST)
 THIS_RUN = dt.datetime(2026, 11, 25, 0, 0, tzinfo=KST)
+# The run that adds late rows to archived days: the instants of the last one and of this one.
+LATE_SINCE = dt.datetime(2026, 11, 20, 1, 0, tzinfo=KST)
+LATE_UNTIL = dt.datetime(2026, 11, 30, 0, 0, tzinfo=KST)
 # The weekly clean-up of the hot table, and users who asked to be erased.
 RETENTION_NOW = dt.datetime(2026, 11, 30, 0, 0, tzinfo=KST)
 ERASED_USERS = ("u00000000", "u00000007", "u00000042")
@@ -261,6 +264,18 @@ def buyer_forecast(spark, folder):
     return forecast.buyer_forecast(_valid(spark, folder), FORECAST_AT)
 
 
+def creator_dashboard(spark, folder):
+    return creator.creator_dashboard(_valid(spark, folder), _courses(spark, folder))
+
+
+def rebuild_sessions(spark, folder):
+    return visits.rebuild_sessions(_valid(spark, folder))
+
+
+def course_paths(spark, folder):
+    return visits.course_paths(_valid(spark, folder))
+
+
 def error_context(spark, folder):
     return behavior.error_context(_valid(spark, folder))
 
@@ -330,6 +345,10 @@ def dedupe_events(spark, folder):
     return audit.dedupe_events(_valid(spark, folder))
 
 
+def course_history(spark, folder):
+    return catalog.course_history(_courses(spark, folder), _updates(spark, folder))
+
+
 def ignored_course_changes(spark, folder):
     return catalog.ignored_course_changes(_courses(spark, folder), _updates(spark, folder))
 
@@ -447,6 +466,21 @@ def retention_run(spark, folder):
     return retention.retention_run(spark, *_both_tiers(spark, folder, "retention_run"), RETENTION_NOW, KEEP_DAYS)
 
 
+def archive_late_rows(spark, folder):
+    cold = work_dir(spark, "archive_late_rows") + "/archive"
+    write_days(_archive(spark, folder), cold, compression="zstd")
+    return upkeep.archive_late_rows(spark, _raw(spark, folder), cold, FIRST_HOT_DAY, LATE_SINCE, LATE_UNTIL)
+
+
+def compact_partitions(spark, folder):
+    """Compact the table that the streamed load leaves."""
+    from eventlytics.streaming import jobs as streams
+
+    base = work_dir(spark, "compact_partitions")
+    streams.stream_ingest_events(spark, _log_stream(spark, folder), base + "/hot", base)
+    return upkeep.compact_partitions(spark, base + "/hot")
+
+
 def merge_daily_metrics(spark, folder):
     from pyspark.sql import functions as F
 

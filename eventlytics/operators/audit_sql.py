@@ -169,3 +169,16 @@ SELECT course_id, title, category, price, discount_price, is_free FROM courses
 UNION ALL
 SELECT course_id, title, category, price, discount_price, is_free FROM f WHERE n = 1
 """
+
+COURSE_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM course_updates WHERE course_id IS NOT NULL AND title IS NOT NULL
+             AND category IS NOT NULL AND price IS NOT NULL AND is_free IS NOT NULL),
+r AS (SELECT course_id, NULL AS received_at, title, category, price, discount_price, is_free FROM courses
+      UNION ALL SELECT course_id, received_at, title, category, price, discount_price, is_free
+      FROM u QUALIFY count(*) OVER (PARTITION BY course_id, received_at) = 1),
+l AS (SELECT *, row(title, category, price, discount_price, is_free) AS vals FROM r),
+c AS (SELECT * FROM l QUALIFY vals IS DISTINCT FROM lag(vals) OVER (PARTITION BY course_id ORDER BY received_at NULLS FIRST))
+SELECT course_id, CAST(row_number() OVER w AS INTEGER) AS version, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+       title, category, price, discount_price, is_free
+FROM c WINDOW w AS (PARTITION BY course_id ORDER BY received_at NULLS FIRST)
+"""

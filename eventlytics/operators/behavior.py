@@ -7,6 +7,9 @@ windows order them.  A user's whole history can be large: timelines order it hou
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -364,14 +367,33 @@ def funnel_by_entry_course(ev: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
 
 
 def refund_lag_profile(matches: DataFrame, courses: DataFrame) -> DataFrame:
-    """Per course category, how long buyers wait before refunding: median and 90th percentile.
+    """Per course category, how long buyers wait before refunding: exact median and 90th percentile.
 
     ``matches`` is the result of :func:`refund_match`; refunds without a purchase and those
-    of unknown courses drop out.
+    of unknown courses drop out.  Delays are counted per whole second, whose number the refund
+    window bounds; only the seconds that hold a wanted rank are then looked into.
+    Between two ranks the value is interpolated linearly.
     """
-    found = matches.filter(F.col("status") != "unmatched").join(courses.select("course_id", "category"), "course_id")
-    return found.groupBy("category").agg(
-        F.count(F.lit(1)).alias("refunds"),
-        F.percentile("lag_seconds", 0.5).alias("median_seconds"),
-        F.percentile("lag_seconds", 0.9).alias("p90_seconds"),
+    lags = (
+        matches.filter(F.col("status") != "unmatched")
+        .groupBy("course_id", "lag_seconds").agg(F.count(F.lit(1)).alias("n"))
+        .join(courses.select("course_id", "category"), "course_id")
+        .groupBy("category", F.floor("lag_seconds").alias("_second"), "lag_seconds").agg(F.sum("n").alias("n"))
+    )
+    ranks = {"median_seconds": F.lit(0.5) * (F.col("refunds") - 1), "p90_seconds": F.lit(0.9) * (F.col("refunds") - 1)}
+    holds = lambda rank: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("n"))
+    whole, below = Window.partitionBy("category"), (Window.unboundedPreceding, -1)
+    before = lambda order: F.coalesce(F.sum("n").over(order.rowsBetween(*below)), F.lit(0))
+    seconds = (
+        lags.groupBy("category", "_second").agg(F.sum("n").alias("n"))
+        .withColumn("refunds", F.sum("n").over(whole))
+        .withColumn("_before", before(whole.orderBy("_second")))
+        .filter(reduce(or_, [holds(end(r)) for r in ranks.values() for end in (F.floor, F.ceil)]))
+        .select("category", "_second", "refunds", F.col("_before").alias("_earlier"))
     )
+    placed = lags.join(seconds, ["category", "_second"]).withColumn(
+        "_before", F.col("_earlier") + before(Window.partitionBy("category", "_second").orderBy("lag_seconds")))
+    upper = lambda rank: rank - F.floor(rank)
+    share = lambda rank: F.when(holds(F.floor(rank)), 1 - upper(rank)).otherwise(0.0) + F.when(holds(F.ceil(rank)), upper(rank)).otherwise(0.0)
+    return placed.groupBy("category").agg(
+        F.max("refunds").alias("refunds"), *[F.sum(F.col("lag_seconds") * share(rank)).alias(name) for name, rank in ranks.items()])

@@ -156,3 +156,54 @@ k AS (SELECT s.*, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, c
       FROM s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.user_id = s.user_id AND e.course_id = s.course_id))
 SELECT user_id, CAST(rank AS INTEGER) AS rank, course_id, score FROM k WHERE rank <= 5
 """
+
+CREATOR_DASHBOARD_SQL = f"""
+WITH {VALID_CTE_SQL},
+m AS (SELECT v.*, {_DAY} AS day FROM v WHERE course_id IN (SELECT course_id FROM courses)),
+f AS (SELECT course_id, user_id, min(day) AS day FROM m WHERE event_type = 'page_view' GROUP BY 1, 2),
+n AS (SELECT course_id, day, count(*) AS new_visitors FROM f GROUP BY 1, 2
+      UNION ALL SELECT course_id, NULL, count(*) FROM f GROUP BY 1),
+k AS (SELECT DISTINCT course_id, day FROM m UNION ALL SELECT course_id, NULL FROM courses),
+g AS (SELECT k.course_id, k.day, count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+             count(DISTINCT user_id) FILTER (WHERE event_type = 'page_view') AS visitors,
+             count(*) FILTER (WHERE event_type = 'enroll') AS enrolls,
+             CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0) AS BIGINT) AS purchase_amount,
+             CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'refund'), 0) AS BIGINT) AS refund_amount
+      FROM k LEFT JOIN m ON m.course_id = k.course_id AND (k.day IS NULL OR m.day = k.day) GROUP BY 1, 2)
+SELECT g.course_id, g.day, page_views, visitors, coalesce(new_visitors, 0) AS new_visitors, enrolls,
+       purchase_amount, refund_amount, purchase_amount - refund_amount AS net_amount
+FROM g LEFT JOIN n ON n.course_id = g.course_id AND n.day IS NOT DISTINCT FROM g.day
+"""
+
+# Sessions end after 30 minutes without an event.
+REBUILD_SESSIONS_SQL = f"""
+WITH {VALID_CTE_SQL},
+o AS (SELECT *, coalesce(epoch_us(event_time) - epoch_us(lag(event_time) OVER u) >= 1800000000, true) AS opens
+      FROM v WHERE event_type <> 'refund' WINDOW u AS (PARTITION BY user_id ORDER BY event_time)),
+s AS (SELECT *, CAST(sum(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY event_time) AS BIGINT) AS session_no FROM o)
+SELECT user_id, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
+       {seconds_sql('max(event_time)', 'min(event_time)')} AS duration_seconds, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0) AS BIGINT) AS purchase_amount,
+       count(DISTINCT session_id) AS producer_sessions
+FROM s GROUP BY 1, 2
+"""
+
+# Every path of every session is listed, by the earliest time at which the session completes it.
+COURSE_PATHS_SQL = f"""
+WITH RECURSIVE {VALID_CTE_SQL},
+w AS (SELECT DISTINCT session_id, user_id, course_id, event_time FROM v WHERE event_type = 'page_view' AND course_id IS NOT NULL),
+p AS (SELECT session_id, user_id, [course_id] AS path, min(event_time) AS t FROM w GROUP BY 1, 2, 3
+      UNION ALL
+      SELECT p.session_id, p.user_id, list_append(p.path, w.course_id), min(w.event_time)
+      FROM p JOIN w ON w.session_id = p.session_id AND w.user_id = p.user_id AND w.event_time > p.t AND NOT list_contains(p.path, w.course_id)
+      GROUP BY 1, 2, 3),
+n AS (SELECT count(*) AS total FROM (SELECT DISTINCT session_id, user_id FROM w))
+SELECT path, count(*) AS sessions, count(*) / any_value(total) AS share
+FROM p, n WHERE len(path) > 1 GROUP BY path HAVING count(*) * 1000 >= any_value(total)
+"""
+
+REFUND_LAG_PROFILE_SQL = f"""
+SELECT category, count(*) AS refunds, quantile_cont(lag_seconds, 0.5) AS median_seconds, quantile_cont(lag_seconds, 0.9) AS p90_seconds
+FROM ({REFUND_MATCH_SQL}) r JOIN courses USING (course_id) WHERE status <> 'unmatched' GROUP BY category
+"""

@@ -1,4 +1,4 @@
-"""The course catalogue: insert-if-absent merge of incoming course rows.
+"""The course catalogue: insert-if-absent merge of incoming course rows, and the history that the merge leaves out.
 
 Stored rows always win.  Ids are compared exactly as given (case, padding and
 Unicode form count), and values are never trimmed or normalised.
@@ -6,7 +6,7 @@ Unicode form count), and values are never trimmed or normalised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlytics.operators.validate import valid_course_updates
@@ -49,3 +49,28 @@ def ignored_course_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .filter(F.col("changed") != "")
     )
+
+
+def course_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every course's values, with the time each was valid.
+
+    The stored row comes first, then the valid incoming rows by arrival.  A version opens when
+    any value differs from the row before, so repeats add none and a return to old values is a
+    new one.  Incoming rows that arrived at the same time with different values contradict each
+    other, and none of them counts.  The stored row has no ``valid_from``, the last version no ``valid_to``.
+    """
+    values = F.struct(*_COMPARED)
+    arrived = (
+        valid_course_updates(updates).groupBy("course_id", "received_at")
+        .agg(F.min(values).alias("row"), F.max(values).alias("_other"))
+        .filter(F.col("row").eqNullSafe(F.col("_other"))).drop("_other")
+    )
+    known = stored.select("course_id", F.lit(None).cast("timestamp").alias("received_at"), values.alias("row"))
+    in_order = Window.partitionBy("course_id").orderBy(F.asc_nulls_first("received_at"))
+    versions = (
+        known.unionByName(arrived).withColumn("_last", F.lag("row").over(in_order))
+        .filter(~F.col("row").eqNullSafe(F.col("_last")))
+    )
+    return versions.select(
+        "course_id", F.row_number().over(in_order).alias("version"), F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(in_order).alias("valid_to"), *[F.col(f"row.{c}").alias(c) for c in _COMPARED])

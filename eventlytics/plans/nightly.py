@@ -48,12 +48,13 @@ def read_first_visits(spark: SparkSession, tables: LogTables) -> DataFrame:
     return spark.read.schema(_FIRST_VISITS).parquet(tables.first_visits).groupBy("user_id").agg(F.min("first_visit").alias("first_visit"))
 
 
-def _arrived(raw: DataFrame, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
+def arrived(raw: DataFrame, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
+    """The rows that reached the collector after one instant, if given, and up to another."""
     rows = raw.filter(F.col("ingested_at") <= F.lit(until))
     return rows if after is None else rows.filter(F.col("ingested_at") > F.lit(after))
 
 
-def _name(after: dt.datetime | None, until: dt.datetime) -> str:
+def batch_name(after: dt.datetime | None, until: dt.datetime) -> str:
     """Name of the batch that arrived between two instants."""
     stamp = lambda t: t.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
     return f"{stamp(after) if after else 'start'}-{stamp(until)}"
@@ -74,7 +75,7 @@ def nightly_update(
     """
     for path in (tables.hot, tables.archive):
         finish_changes(spark, path)
-    batch, name = _arrived(raw, last_run, now), _name(last_run, now)
+    batch, name = arrived(raw, last_run, now), batch_name(last_run, now)
     rows = stored_rows(batch, tz)
     add_once(spark, quarantine_path(tables.hot), name, lambda folder: invalid_events(batch).withColumn("run", F.lit(name)).write.partitionBy("run").parquet(folder))
     add_once(spark, tables.hot, name, lambda folder: write_days(rows, folder))

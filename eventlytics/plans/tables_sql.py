@@ -128,3 +128,13 @@ SELECT m.day, CASE WHEN m.day IN (SELECT day FROM live) AND m.day >= DATE '2026-
        m.day IN (SELECT day FROM x) AS exported, m.* EXCLUDE (day)
 FROM {daily_metrics_sql('h')} m ORDER BY m.day
 """
+
+# Rows of days before 2026-11-12 that arrived from 2026-11-20 01:00 to 2026-11-30 00:00 KST.
+ARCHIVE_LATE_ROWS_SQL = f"""
+WITH {VALID_CTE_SQL},
+b AS (SELECT {kst_day_sql()} AS event_date, count(*) AS added_rows FROM v
+      WHERE ingested_at > TIMESTAMPTZ '2026-11-19 16:00:00+00' AND ingested_at <= TIMESTAMPTZ '2026-11-29 15:00:00+00' GROUP BY 1),
+a AS (SELECT event_date, count(*) AS held FROM event_archive GROUP BY 1)
+SELECT event_date, added_rows, added_rows + coalesce(held, 0) AS archived_rows
+FROM b LEFT JOIN a USING (event_date) WHERE event_date < DATE '2026-11-12'
+"""

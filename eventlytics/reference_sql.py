@@ -82,6 +82,12 @@ REFERENCE_SQL = {
     "stream_new_visitors": st.STREAM_NEW_VISITORS_SQL,
     "traffic_baseline": a.TRAFFIC_BASELINE_SQL,
     "course_suggestions": b.COURSE_SUGGESTIONS_SQL,
+    "creator_dashboard": b.CREATOR_DASHBOARD_SQL,
+    "rebuild_sessions": b.REBUILD_SESSIONS_SQL,
+    "course_paths": b.COURSE_PATHS_SQL,
+    "refund_lag_profile": b.REFUND_LAG_PROFILE_SQL,
+    "course_history": q.COURSE_HISTORY_SQL,
+    "archive_late_rows": t.ARCHIVE_LATE_ROWS_SQL,
     "dashboard_refresh": d.DASHBOARD_REFRESH_SQL,
     "nightly_update": t.NIGHTLY_UPDATE_SQL,
     "erase_users": t.ERASE_USERS_SQL,

@@ -9,7 +9,7 @@ the same files.  Each table has one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from eventlytics.schema import STORED_EVENTS
 from eventlytics.sources.files import drop_days, read_if_exists, run_folder, write_days
 
-_DAYS = "event_date date, compression string"
+# A replaced day, how it is written, and the batch that the change adds, if any.
+_DAYS = "event_date date, compression string, files int, batch string"
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -37,6 +38,11 @@ def _is_final(spark: SparkSession, folder: str) -> bool:
     return files.exists(path(f"{folder}/_SUCCESS"))
 
 
+def is_added(spark: SparkSession, table: str, key: str) -> bool:
+    """Whether the batch ``key`` is part of the table at ``table``, or final and about to be."""
+    return any(_is_final(spark, folder) for folder in _folders(spark, f"{table.rstrip('/')}/_batches/{key}"))
+
+
 def add_once(spark: SparkSession, table: str, key: str, write: Callable[[str], None]) -> None:
     """Add the files that ``write(folder)`` makes in a new folder to the table at ``table``, once for each ``key``.
 
@@ -63,10 +69,15 @@ def add_once(spark: SparkSession, table: str, key: str, write: Callable[[str], N
             raise OSError(f"could not move {source} to {target.toString()}")
 
 
-def replace_days(spark: SparkSession, table: str, rows: DataFrame | None, days: Iterable[dt.date], compression: str = "snappy") -> None:
+def replace_days(
+    spark: SparkSession, table: str, rows: DataFrame | None, days: Iterable[dt.date], compression: str = "snappy",
+    files: Mapping[dt.date, int] | None = None, batch: str | None = None,
+) -> None:
     """Make ``rows`` the whole content of ``days`` in the table at ``table``; days without rows lose their files.
 
     ``rows`` may be read from the table itself and must lie on ``days``.  No other day is touched.
+    ``files`` can fix each day's number of files.  With ``batch``, the change also marks that
+    batch as part of the table, so :func:`is_added` tells whether it still has to be made.
     """
     days = sorted(set(days))
     if not days:
@@ -75,7 +86,7 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame | None, days:
     if rows is not None:
         write_days(rows, f"{folder}/rows", compression=compression)
     # Written last: with it the replacement is final.
-    spark.createDataFrame([(day, compression) for day in days], _DAYS).coalesce(1).write.parquet(f"{folder}/days")
+    spark.createDataFrame([(day, compression, (files or {}).get(day), batch) for day in days], _DAYS).coalesce(1).write.parquet(f"{folder}/days")
     _apply(spark, table, folder)
     files, path = _hadoop(spark, folder)
     files.delete(path(folder), True)
@@ -87,8 +98,11 @@ def _apply(spark: SparkSession, table: str, folder: str) -> None:
     if listed and rows is not None:
         filled = {r.event_date for r in rows.select("event_date").distinct().collect()}
         if filled:
-            write_days(rows, table, mode="overwrite", compression=listed[0].compression)
+            files = {r.event_date: r.files for r in listed if r.files and r.event_date in filled}
+            write_days(rows, table, mode="overwrite", compression=listed[0].compression, files=files)
     drop_days(spark, table, sorted({r.event_date for r in listed} - filled))
+    if listed and listed[0].batch:
+        spark.createDataFrame([], _DAYS).write.parquet(run_folder(f"{table.rstrip('/')}/_batches/{listed[0].batch}"))
 
 
 def finish_changes(spark: SparkSession, table: str) -> None:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlytics.schema import LOG_COLUMNS, STORED_EVENTS
@@ -49,12 +49,34 @@ def holds_events(spark: SparkSession, path: str) -> bool:
 
 
 def file_facts(df: DataFrame, day_col: str = "event_date") -> DataFrame:
-    """Per day: rows, and bytes of the files holding that day, each file counted once."""
+    """Per day: rows, and the number, bytes and largest size of the files holding that day."""
     per_file = df.groupBy(
         F.col(day_col).alias("day"),
         F.col("_metadata.file_path").alias("file_path"),
     ).agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes"))
-    return per_file.groupBy("day").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+    return per_file.groupBy("day").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"))
+
+
+def _dealt_to_files(rows: DataFrame, files: Mapping[dt.date, int]) -> DataFrame:
+    """``rows`` with each day in as many partitions as ``files`` says, alike in rows and one after the other in time.
+
+    Where to cut comes from the rows of every second, so no task sees a whole large day.
+    """
+    firsts, total = [], 0
+    for day, number in sorted(files.items()):
+        firsts.append((day, number, total))
+        total += number
+    wanted = rows.sparkSession.createDataFrame(firsts, "event_date date, _files int, _first int")
+    rows = rows.withColumn("_second", F.unix_seconds("event_time"))
+    day = Window.partitionBy("event_date")
+    before = F.coalesce(F.sum("_n").over(day.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = (
+        rows.groupBy("event_date", "_second").agg(F.count(F.lit(1)).alias("_n"))
+        .join(wanted, "event_date")
+        .select("event_date", "_second", (F.col("_first") + F.floor(before * F.col("_files") / F.sum("_n").over(day))).cast("int").alias("_file"))
+    )
+    return rows.join(places, ["event_date", "_second"]).repartitionById(total, F.col("_file")).select(*LOG_COLUMNS, "event_date")
 
 
 def write_days(
@@ -63,6 +85,7 @@ def write_days(
     partitions: int | None = None,
     mode: str = "append",
     compression: str = "snappy",
+    files: Mapping[dt.date, int] | None = None,
 ) -> None:
     """Write stored rows into ``event_date=...`` folders, time-sorted within each file.
 
@@ -71,12 +94,16 @@ def write_days(
     time order; no task ever holds more than its range.  Without an explicit
     ``partitions`` count, adaptive execution sizes the ranges by bytes
     (neighbouring small ranges are merged, so files stay disjoint and sorted).
+    ``files`` fixes the number of files of each day instead; it must name every day of ``df``.
     ``mode="overwrite"`` replaces only the days present in ``df`` (dynamic
     partition overwrite).
     """
     rows = df.select(*LOG_COLUMNS, "event_date")
-    ranged = (rows.repartitionByRange(partitions, "event_date", "event_time") if partitions
-              else rows.repartitionByRange("event_date", "event_time"))
+    if files:
+        ranged = _dealt_to_files(rows, files)
+    else:
+        ranged = (rows.repartitionByRange(partitions, "event_date", "event_time") if partitions
+                  else rows.repartitionByRange("event_date", "event_time"))
     writer = (
         ranged.sortWithinPartitions("event_date", "event_time")
         .write.option("compression", compression)

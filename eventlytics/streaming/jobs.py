@@ -27,8 +27,10 @@ from eventlytics.functions.numeric import pct
 from eventlytics.functions.rules import is_valid_event
 from eventlytics.functions.time import DEFAULT_TZ, day_start, hour_start, local_day, seconds_between, status_colour
 from eventlytics.operators.behavior import refund_match
-from eventlytics.operators.validate import invalid_events
+from eventlytics.operators.validate import invalid_events, stored_rows
 from eventlytics.schema import EVENT_FIELDS, LOG_COLUMNS, RAW_EVENTS
+from eventlytics.sources.changes import add_once
+from eventlytics.sources.files import write_days
 from eventlytics.sources.tables import read_stored_events
 from eventlytics.streaming.source import latest_per_key, read_batches, run_available, write_batch
 
@@ -62,14 +64,14 @@ def _final(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataF
 def stream_ingest_events(spark: SparkSession, stream: DataFrame, target: str, out: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Append every valid row to its business-day partition at ``target``, late rows included.
 
-    Two exactly-once file sinks: valid rows by day into ``target``, invalid
-    rows with their rules into ``out/quarantine``.  Returns rows per stored day.
+    Each micro-batch is dealt by day and time, so it adds few files to a day, and joins the
+    table once, even if it is retried.  Invalid rows go with their rules into ``out/quarantine``.
+    The table is a plain one, which other jobs may compact or change between runs.  Returns rows per stored day.
     """
-    rows = _valid(stream).select(*LOG_COLUMNS).withColumn("event_date", local_day("event_time", tz))
-    run_available(
-        rows.writeStream.format("parquet").option("path", target).partitionBy("event_date").outputMode("append"),
-        f"{out}/_checkpoint_rows",
-    )
+    def add(batch: DataFrame, number: int) -> None:
+        add_once(spark, target, f"stream-{number:09}", lambda folder: write_days(stored_rows(batch, tz), folder))
+
+    run_available(stream.writeStream.foreachBatch(add), f"{out}/_checkpoint_rows")
     run_available(
         invalid_events(stream).writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
         f"{out}/_checkpoint_quarantine",

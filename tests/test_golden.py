@@ -4,9 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 from golden import event_id, golden_courses, golden_log, kst
-from eventlytics.operators import analytics, audit, behavior, dashboard
+from eventlytics.operators import analytics, audit, behavior, dashboard, visits
 from eventlytics.operators.validate import valid_events
 from eventlytics.plans.load import partition_calendar
+from eventlytics.plans.startup import analysis_report
 
 D = dt.date
 START, END = kst("2024-03-02 00:00:00"), kst("2024-03-04 10:58:00")
@@ -97,3 +98,23 @@ def test_dashboard_refresh_has_every_panel(spark):
     assert rows(panels["kpi_total_events"]) == [(10,)]
     assert [r.event_type for r in panels["event_type_counts"].collect()][0] == "page_view"
     assert rows(panels["daily_revenue_bars"].select("day_label")) == [("03-02",), ("03-04",)]
+
+
+def test_analysis_report_prints_every_analysis(spark):
+    ev, courses = valid_events(golden_log(spark)), golden_courses(spark)
+    found = rows(analysis_report(ev, courses))
+    assert [r for r in found if r[1] == "top_users"] == [
+        (2, "top_users", 1, "user_id | event_cnt"), (2, "top_users", 2, "u1 | 8"), (2, "top_users", 3, "u2 | 6"), (2, "top_users", 4, "u3 | 2")]
+    assert [r[3] for r in found if r[0] == 5][1:] == ["2024-03-01 | 40000 | 0 | 40000", "2024-03-02 | 30000 | 0 | 30000", "2024-03-04 | 0 | 40000 | -40000"]
+    assert [sum(r[0] == n for r in found) for n in range(1, 8)] == [7, 4, 6, 4, 4, 4, 3]
+
+
+def test_course_paths_follow_time_and_skip_repeats(spark):
+    # Made-up sessions: views at the same time have no order, and a path takes each course once.
+    views = {"s1": [(1, "a"), (2, "a"), (3, "b"), (4, "a"), (5, "c")], "s2": [(1, "a"), (1, "b"), (2, "c")], "s3": [(1, "c")], "s4": [(1, None)]}
+    ev = spark.createDataFrame([(s, "u", "page_view", kst(f"2024-03-01 10:00:0{t}"), c) for s, seen in views.items() for t, c in seen for _ in (1, 2)],
+                               "session_id string, user_id string, event_type string, event_time timestamp, course_id string")
+    got = {tuple(r.path): r.sessions for r in visits.course_paths(ev, 3).collect()}
+    assert got == {("a", "b"): 1, ("b", "a"): 1, ("a", "c"): 2, ("b", "c"): 2, ("a", "b", "c"): 1, ("b", "a", "c"): 1}
+    assert {tuple(r.path) for r in visits.course_paths(ev, 2).collect()} == {("a", "c"), ("b", "c")}
+    assert visits.course_paths(ev.filter("course_id IS NULL")).collect() == []

@@ -3,7 +3,10 @@
 import datetime as dt
 import random
 
-from eventlytics.operators.behavior import refund_match
+import numpy as np
+import pytest
+
+from eventlytics.operators.behavior import refund_lag_profile, refund_match
 
 HOUR = dt.timedelta(hours=1)
 
@@ -30,3 +33,16 @@ def test_refunds_match_brute_force(spark):
     ev = spark.createDataFrame(rows, "user_id string, course_id string, event_type string, event_id string, event_time timestamp, amount int")
     got = refund_match(ev)
     assert sorted((r.refund_id, r.purchase_id, r.status) for r in got.collect()) == brute(rows)
+
+
+def test_refund_delays_equal_plain_quantiles(spark):
+    # Made-up delays: many within one second, ties, and categories with one and two refunds.
+    rnd = random.Random(8)
+    lags = {"a": [5000.0], "b": [3600.0, 7200.5], "c": [4000 + rnd.randrange(8) / 8 for _ in range(101)],
+            "d": [float(rnd.randrange(3600, 259200)) for _ in range(64)] + [3600.0] * 30}
+    rows = [(f"course {c}", x, "ok") for c, xs in lags.items() for x in xs] + [("course a", None, "unmatched"), ("unknown", 3700.0, "ok"), (None, 3700.0, "ok")]
+    courses = spark.createDataFrame([(f"course {c}", c) for c in "abcde"], "course_id string, category string")
+    got = refund_lag_profile(spark.createDataFrame(rows, "course_id string, lag_seconds double, status string"), courses).collect()
+    assert {r.category: r.refunds for r in got} == {c: len(xs) for c, xs in lags.items()}
+    for r in got:
+        assert (r.median_seconds, r.p90_seconds) == pytest.approx(tuple(np.quantile(lags[r.category], [0.5, 0.9])))

@@ -11,7 +11,7 @@ from golden import event_id, golden_log, kst
 from eventlytics.operators.behavior import daily_metrics
 from eventlytics.operators.dashboard import dashboard_refresh
 from eventlytics.operators.validate import stored_rows
-from eventlytics.plans import nightly, privacy, retention
+from eventlytics.plans import nightly, privacy, retention, upkeep
 from eventlytics.plans.metrics import METRIC_COLUMNS, read_metrics
 from eventlytics.schema import RAW_EVENTS
 from eventlytics.sources import changes
@@ -160,6 +160,60 @@ def test_retention_drops_only_verified_days(spark, scratch, monkeypatch):
     assert multiset(read_stored_events(spark, tiers[1])) == multiset(rows)
 
 
+def day_files(table):
+    return {f: open(f, "rb").read() for f in glob.glob(f"{table}/event_date=*/*.parquet")}
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_compaction_leaves_few_files_and_every_row(spark, scratch, monkeypatch, stopped):
+    table, rnd = f"{scratch}/hot", random.Random(5)
+    # Made-up rows: a large and a small day in many files, and one that is a single file already.
+    rows = [(event_id("01"), "page_view", kst(f"2024-03-0{day} 00:00:00") + dt.timedelta(seconds=rnd.randrange(80_000)), f"u{rnd.random()}", "s", None, None, None, kst("2024-03-09 00:00:00"))
+            for day, n in ((1, 20_000), (2, 50), (3, 50)) for _ in range(n)]
+    log = stored_rows(spark.createDataFrame(rows, RAW_EVENTS))
+    log.filter("event_date < DATE'2024-03-03'").repartition(30).write.partitionBy("event_date").parquet(table)
+    write_days(log.filter("event_date = DATE'2024-03-03'").coalesce(1), table, partitions=1)
+    before, target = day_files(table), 100_000
+    if stopped:
+        with monkeypatch.context() as patch:
+            patch.setattr(changes, "write_days", stops_after(changes.write_days, 1))
+            with pytest.raises(RuntimeError):
+                upkeep.compact_partitions(spark, table, target)
+    got = upkeep.compact_partitions(spark, table, target).collect()
+    assert [(r.event_date.day, r.rows) for r in got] == [(1, 20_000), (2, 50), (3, 50)] and got[2].rewritten is False
+    after = day_files(table)
+    for r in got:
+        sizes = [len(data) for f, data in after.items() if f"event_date={r.event_date}" in f]
+        assert (len(sizes), sum(sizes)) == (r.files, r.bytes)
+        assert max(sizes) <= 2 * target and len(sizes) <= 1 + 2 * sum(sizes) // target
+    assert got[0].files > 2 and got[1].files == 1
+    assert {f: d for f, d in before.items() if "03-03" in f} == {f: d for f, d in after.items() if "03-03" in f}
+    spans = sorted(tuple(spark.read.parquet(f).selectExpr("min(event_time)", "max(event_time)").first()) for f in after)
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert multiset(read_stored_events(spark, table)) == multiset(log)
+    assert not any(r.rewritten for r in upkeep.compact_partitions(spark, table, target).collect())
+    assert day_files(table) == after
+
+
+@pytest.mark.parametrize("stop", [None, ("write_days", 0), ("write_days", 1), ("drop_days", 0)])
+def test_late_rows_join_their_archive_once(spark, scratch, monkeypatch, stop):
+    archive, raw = f"{scratch}/archive", late_log(spark)
+    old = stored_rows(golden_log(spark)).filter("event_date = DATE'2024-03-02'")
+    write_days(old, archive)
+    untouched = day_files(archive)
+    run = lambda: upkeep.archive_late_rows(spark, raw, archive, D(2024, 3, 5), kst("2024-03-04 23:00:00"), kst("2024-03-06 00:00:00"))
+    if stop:
+        with monkeypatch.context() as patch:
+            patch.setattr(changes, stop[0], stops_after(getattr(changes, stop[0]), stop[1]))
+            with pytest.raises(RuntimeError):
+                run()
+    late = stored_rows(raw.filter("ingested_at > TIMESTAMP'2024-03-04 14:00:00'")).filter("event_date < DATE'2024-03-05'")
+    for _ in range(2):
+        assert [tuple(r) for r in run().collect()] == [(D(2024, 3, 1), 1, 1), (D(2024, 3, 4), 1, 1)]
+        assert multiset(read_stored_events(spark, archive)) == multiset(old.unionByName(late))
+        assert untouched.items() <= day_files(archive).items()
+
+
 def test_dashboard_reads_only_the_days_in_range(spark, scratch):
     _, (hot, _) = both_tiers(spark, scratch)
     stored = read_stored_events(spark, hot)
