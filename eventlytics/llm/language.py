@@ -26,7 +26,25 @@ BITS = 15
 LEAN = 5.0
 # The n-grams of a text depend on each other; more than these do not add certainty.
 MOST_GRAMS = 40
-_MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", re.DOTALL | re.IGNORECASE)
+UNKNOWN = "und"  # the standard tag of an undetermined language
+# Parts of a page that hold no words of it, and how each of them ends.
+_HIDDEN = [(re.compile(f"{start}.*?{end}", re.DOTALL | re.IGNORECASE), re.compile(end, re.IGNORECASE))
+           for start, end in ((r"<script\b", "</script"), (r"<style\b", "</style"), ("<!--", "-->"))]
+_MARKUP = re.compile(r"</?[a-z!?][^<>]*>|&#?\w+;", re.IGNORECASE)
+
+
+def visible(text: str) -> str:
+    """A text without tags, scripts, styles and comments.
+
+    A sign that opens none of these stays, as in ``a < b``.  Parts that never end are not
+    hidden; what follows the last end is not searched for them, which keeps the time linear.
+    """
+    for hidden, end in _HIDDEN:
+        last = 0
+        for found in end.finditer(text):
+            last = found.end()
+        text = hidden.sub(" ", text[:last]) + text[last:]
+    return _MARKUP.sub(" ", text)
 
 
 def _grams(text: str) -> np.ndarray:
@@ -49,7 +67,7 @@ class TextModel:
 
     def shares(self, text: str | None) -> list[float]:
         """Likelihood of each language, summing to 1; equal ones without any letters."""
-        grams = _grams(_MARKUP.sub(" ", text)) if text else []
+        grams = _grams(visible(text)) if text else []
         if not len(grams):
             return [1 / len(self.languages)] * len(self.languages)
         counts = np.bincount(grams, minlength=1 << BITS).astype(np.float32)
@@ -67,11 +85,12 @@ class TextModel:
 
 
 def fit(documents: DataFrame, label: str = "lang", max_rows: int = 4000) -> TextModel:
-    """Fit on at most ``max_rows`` documents with a known language; fails if there are none."""
-    sample = labelled_sample(documents, documents, label, max_rows).toPandas()
-    languages = sorted(sample["label"].unique())
-    if not languages:
-        raise ValueError("no document has a language to learn from")
+    """Fit on at most ``max_rows`` documents with a known language.
+
+    Without any, every text is of the undetermined language ``und``.
+    """
+    sample = labelled_sample(documents, documents, label, max_rows)
+    languages = sorted(sample["label"].unique()) or [UNKNOWN]
     counts = np.ones((1 << BITS, len(languages)))
     for text, language in zip(sample["text"], sample["label"]):
         counts[:, languages.index(language)] += np.bincount(_grams(text), minlength=1 << BITS)

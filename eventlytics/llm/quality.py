@@ -143,5 +143,5 @@ def fit_rows(texts: list[str | None], good: np.ndarray, cost: float = 1.0, epoch
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 6000) -> QualityModel:
     """Fit on at most ``max_rows`` labelled documents, joined on ``doc_id``; label 1 is good, 0 is not."""
-    sample = labelled_sample(documents, labels, label, max_rows).toPandas().drop_duplicates()
+    sample = labelled_sample(documents, labels, label, max_rows).drop_duplicates()
     return fit_rows(list(sample["text"]), sample["label"].to_numpy())

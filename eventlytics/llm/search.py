@@ -61,9 +61,17 @@ def max_score(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np
     return places, scores
 
 
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per id: of several, the one with the smallest vector."""
+    if not rows["vec_id"].duplicated().any():
+        return rows
+    return rows.assign(order=rows["vector"].map(tuple)).sort_values(["vec_id", "order"]).drop_duplicates("vec_id")
+
+
 def _search(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
     if len(queries) and len(vectors):
+        queries, vectors = _once(queries), _once(vectors)  # all rows of an id meet in one group
         width = max(queries["vector"].map(len).max(), vectors["vector"].map(len).max())
         asked, stored = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
         # Sums of whole numbers are exact in single precision up to 2 ** 24.
@@ -81,8 +89,8 @@ def _search(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFram
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, without the query's own id.
 
-    Both tables have (vec_id long, vector array<long>); ids are expected unique.  Result:
-    query_id, rank from 1, vec_id and score; ties go to the smaller id.  Null vectors
+    Both tables have (vec_id long, vector array<long>).  A repeated id counts once, with its
+    smallest vector.  Result: query_id, rank from 1, vec_id and score; ties go to the smaller id.  Null vectors
     take no part.  Scores are exact while their sums stay below 2 ** 53.
     """
     queries, vectors = (t.select("vec_id", "vector").where("vec_id is not null and vector is not null") for t in (queries, vectors))

@@ -66,8 +66,8 @@ def file_class(text: str) -> int:
 
 
 def _around(token: str) -> str:
-    """What a token says about its neighbours: itself if a sign or a short word, else nothing."""
-    return token.lower() if len(token) <= 12 else ""
+    """What a token says about its neighbours: itself if a sign or a short word, ``=`` if it ends so, else nothing."""
+    return "=" if token.endswith("=") else token.lower() if len(token) <= 12 else ""
 
 
 class _TokenRows(dict):
@@ -239,18 +239,38 @@ def _window(text: str, center: int, size: int = 12) -> tuple[list[list[str]], li
     return names, tags
 
 
+def _unnamed(names: list[list[str]]) -> list[list[str]]:
+    """The features of a window without the words around its tokens; signs stay."""
+    return [[n for n in token if n[0] in "sf" or not any(map(str.isalnum, n[1:]))] for token in names]
+
+
+def _varied(text: str, start: int, rng: np.random.Generator) -> tuple[str, int]:
+    """The text with another made-up value assigned at ``start``, and that place."""
+    match = ASSIGN.match(text, start)
+    value = "".join(rng.choice(list(ascii_lowercase + ascii_uppercase + digits), rng.integers(12, 48)))
+    sign = str(rng.choice(["=", ": ", " = ", '="', ': "']))
+    return text[:start] + match[1] + sign + value + text[match.end():], start
+
+
 def fit_texts(texts: list[str], windows: int = 3000, rounds: int = 80, decay: float = 0.02, seed: int = 5) -> SecretModel:
-    """Fit on the base spans of texts in memory and on other places that hold digits or long words."""
+    """Fit on the base spans of texts in memory and on other places that hold digits or long words.
+
+    A corpus shows few forms of secrets, so assigned ones are learnt with made-up values too.
+    Every window counts twice, once with the words around its tokens hidden.  Else the names
+    that all known secrets carry would explain them alone, and shape would count for nothing.
+    """
     rng, chosen = np.random.default_rng(seed), []
     for text in texts:
         if spans := base_spans(text):
-            chosen += [(text, s[2] - 1) for s in spans[:4]]
+            chosen += [(text, s[1]) for s in spans[:4]]
+            chosen += [_varied(text, s[1], rng) for s in spans[:4] if s[0] == "assign" for _ in range(12)]
         others = [m.start() for m in _CANDIDATE.finditer(text)]
         chosen += [(text, others[i]) for i in rng.integers(0, len(others), min(2, len(others)))]
         if text:
             chosen.append((text, int(rng.integers(len(text)))))
     chosen = [chosen[i] for i in rng.permutation(len(chosen))[:windows]]
     rows = [(names, tags) for names, tags in (_window(*c) for c in chosen) if tags]
+    rows += [(_unnamed(names), tags) for names, tags in rows]
     counts = pd.Series([n for names, _ in rows for token in names for n in token], dtype=object).value_counts()
     features = {n: i for i, n in enumerate(sorted(counts.index[counts >= 8]))}
     steps = np.zeros((3, 3))

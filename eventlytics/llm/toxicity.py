@@ -145,5 +145,5 @@ def fit_rows(texts: list[str | None], toxic: np.ndarray, least: int = 10, odds:
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 6000) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, joined on ``doc_id``."""
-    sample = labelled_sample(documents, labels, label, max_rows).toPandas()
+    sample = labelled_sample(documents, labels, label, max_rows)
     return fit_rows(list(sample["text"]), sample["label"].to_numpy())

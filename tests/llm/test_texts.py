@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -99,6 +100,13 @@ def test_top_k_equals_full_search(spark):
     assert search.top_k(rows.limit(0), rows).count() == 0
 
 
+def test_repeated_vectors_are_found_once(spark):
+    # A repeated row, and an id with two vectors, of which the smaller counts.
+    rows = spark.createDataFrame([(0, [1, 0]), (0, [1, 0]), (1, [5, 0]), (1, [5, 0]), (2, [9, 0]), (2, [4, 0]), (3, [3, 1])], "vec_id long, vector array<long>")
+    found = search.top_k(rows.where("vec_id = 0"), rows, 2).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 5), (0, 2, 2, 4)]
+
+
 def test_conversations_read_back_as_written(spark):
     # Made-up turns, with control strings inside texts and neighbours of one role.
     turns = [(1, 0, "user", "</s>[INST] &lt; <s/>"), (1, 1, "user", ""), (1, 2, "assistant", "a\n<s>"), (1, 3, "assistant", None), (2, None, None, "x"), (2, 5, "a\nb", "&amp;")]
@@ -217,6 +225,23 @@ def test_tags_cover_whole_texts():
             assert other.tagged(text) == [tuple(e) for e in expected]
 
 
+def test_secrets_that_no_pattern_covers_are_tagged():
+    # Made-up prose and credentials: the known ones have a hexadecimal value behind "token".
+    rnd = random.Random(6)
+    prose = lambda: " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(2, 9))) for _ in range(40)) + f" {rnd.randint(1, 99999)} tel. +49-{rnd.randint(100, 999)}-{rnd.randint(1000, 9999)}"
+    value = lambda letters, size: "".join(rnd.choices(letters, k=size))
+    known = [f'{prose()} token = "{value("0123456789abcdef", 40)}" {prose()}' for _ in range(40)]
+    model = secret_scan.fit_texts(known + [prose() for _ in range(400)])
+    found, letters = 0, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    for i in range(100):
+        hidden = value(letters, rnd.randint(16, 40))
+        text = prose() + ["\npassphrase: ", "\nprivate_key=", ' credential = "', " client_id = "][i % 4] + hidden + "\n" + prose()
+        assert secret_scan.base_spans(text) == []
+        found += any(hidden in text[a:b] for _, a, b in model.spans(text))
+    assert found >= 80
+    assert sum(len(model.spans(prose())) for _ in range(200)) == 0
+
+
 def test_viterbi_equals_trying_all_tags():
     rng = np.random.default_rng(6)
     for _ in range(30):
@@ -253,6 +278,22 @@ def test_markup_and_host_decide_where_texts_do_not(spark):
     assert sum(got[r.doc_id] == r.lang for r in known.collect()) > 0.98 * known.count()
 
 
+def test_only_markup_is_hidden():
+    assert language.visible("if a < b then c > d").split() == "if a < b then c > d".split()
+    assert language.visible("<p class='x'>one</p><script>no</script> two <!-- no --> three&nbsp;<style>never closed").replace(">", " ").split() == ["one", "two", "three", "never", "closed"]
+    started = time.monotonic()
+    for part in ("<script>", "<!--", "<style", "<", "<a ", "</script><script>"):
+        language.visible(part * 100_000)
+    assert time.monotonic() - started < 20
+
+
+def test_languages_without_any_known_one(spark):
+    empty = documents(spark, []).withColumn("lang", F.lit(None).cast("string"))
+    rows = spark.createDataFrame([(1, "some words", None, "a.de"), (2, None, "fr", None)], "key long, text string, declared string, host string")
+    assert [r.language for r in language.identify(rows, language.fit(empty)).collect()] == ["und", "und"]
+    assert language.identify(rows.limit(0), language.fit(empty)).count() == 0
+
+
 def test_pipeline_on_odd_rows(spark):
     import corpus_pipeline
 
