@@ -243,3 +243,13 @@ def test_suggestions_for_a_user_with_very_many_courses(spark, monkeypatch):
         best = sorted((-n, x) for x, n in scores.items() if n)[:5]
         expected |= {(user, i, f"c{x:02}", -n) for i, (n, x) in enumerate(best, 1)}
     assert set(map(tuple, recommend.course_suggestions(ev, courses).collect())) == expected
+
+
+def test_only_courses_that_can_be_suggested_are_scored(spark):
+    from eventlytics.operators import recommend
+
+    pairs = spark.createDataFrame([("a", f"x{n:03}", n) for n in range(1, 101)] + [("b", "x001", 1), ("b", "a", 40)], "a string, b string, together long")
+    taken = spark.createDataFrame([("one", 1, "a"), ("two", 2, "a"), ("two", 2, "b")], "set_id string, size int, a string")
+    found = {(r.set_id, r.b) for r in recommend.candidates(taken, pairs, 5).collect()}
+    # The sixth and the seventh best of "a" count 95 and 94; two courses can share 94 as 47 and 47.
+    assert found == {("one", f"x{n:03}") for n in range(95, 101)} | {("two", f"x{n:03}") for n in range(47, 101)}
