@@ -84,7 +84,7 @@ def replace_days(
         return
     folder = run_folder(f"{table.rstrip('/')}/_replaced")
     if rows is not None:
-        write_days(rows, f"{folder}/rows", compression=compression)
+        write_days(rows, f"{folder}/rows", in_order=False)  # _apply puts them in order
     # Written last: with it the replacement is final.
     spark.createDataFrame([(day, compression, (files or {}).get(day), batch) for day in days], _DAYS).coalesce(1).write.parquet(f"{folder}/days")
     _apply(spark, table, folder)

@@ -61,7 +61,8 @@ def file_facts(df: DataFrame, day_col: str = "event_date") -> DataFrame:
 def _dealt_to_files(rows: DataFrame, files: Mapping[dt.date, int]) -> DataFrame:
     """``rows`` with each day in as many partitions as ``files`` says, alike in rows and one after the other in time.
 
-    Where to cut comes from the rows of every second, so no task sees a whole large day.
+    Where to cut comes from the rows of every second, so no task sees a whole large day.  The cuts are
+    few, one for each file, and are broadcast, so the rows themselves are shuffled only once.
     """
     firsts, total = [], 0
     for day, number in sorted(files.items()):
@@ -71,12 +72,15 @@ def _dealt_to_files(rows: DataFrame, files: Mapping[dt.date, int]) -> DataFrame:
     rows = rows.withColumn("_second", F.unix_seconds("event_time"))
     day = Window.partitionBy("event_date")
     before = F.coalesce(F.sum("_n").over(day.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    places = (
+    cuts = (
         rows.groupBy("event_date", "_second").agg(F.count(F.lit(1)).alias("_n"))
-        .join(wanted, "event_date")
-        .select("event_date", "_second", (F.col("_first") + F.floor(before * F.col("_files") / F.sum("_n").over(day))).cast("int").alias("_file"))
+        .join(F.broadcast(wanted), "event_date")
+        .select("event_date", "_second", "_first", F.floor(before * F.col("_files") / F.sum("_n").over(day)).cast("int").alias("_place"))
+        .groupBy("event_date", "_first", "_place").agg(F.min("_second").alias("_from"))
+        .groupBy("event_date", "_first").agg(F.collect_list(F.struct("_from", "_place")).alias("_cuts"))
     )
-    return rows.join(places, ["event_date", "_second"]).repartitionById(total, F.col("_file")).select(*LOG_COLUMNS, "event_date")
+    place = F.array_max(F.transform(F.filter("_cuts", lambda c: c["_from"] <= F.col("_second")), lambda c: c["_place"]))
+    return rows.join(F.broadcast(cuts), "event_date").repartitionById(total, F.col("_first") + place).select(*LOG_COLUMNS, "event_date")
 
 
 def write_days(
@@ -86,6 +90,7 @@ def write_days(
     mode: str = "append",
     compression: str = "snappy",
     files: Mapping[dt.date, int] | None = None,
+    in_order: bool = True,
 ) -> None:
     """Write stored rows into ``event_date=...`` folders, time-sorted within each file.
 
@@ -95,17 +100,20 @@ def write_days(
     ``partitions`` count, adaptive execution sizes the ranges by bytes
     (neighbouring small ranges are merged, so files stay disjoint and sorted).
     ``files`` fixes the number of files of each day instead; it must name every day of ``df``.
+    Without ``in_order`` rows are written as they come, unsorted and without a shuffle, for copies that are read once.
     ``mode="overwrite"`` replaces only the days present in ``df`` (dynamic
     partition overwrite).
     """
     rows = df.select(*LOG_COLUMNS, "event_date")
-    if files:
+    if not in_order:
+        ranged = rows
+    elif files:
         ranged = _dealt_to_files(rows, files)
     else:
         ranged = (rows.repartitionByRange(partitions, "event_date", "event_time") if partitions
                   else rows.repartitionByRange("event_date", "event_time"))
     writer = (
-        ranged.sortWithinPartitions("event_date", "event_time")
+        (ranged.sortWithinPartitions("event_date", "event_time") if in_order else ranged)
         .write.option("compression", compression)
         .option("parquet.enable.dictionary", "true")
         .partitionBy("event_date")

@@ -8,6 +8,7 @@ from compare import data_dir
 from eventlytics import jobs
 from eventlytics.operators.validate import stored_rows
 from eventlytics.plans import archive
+from eventlytics.sources.files import _dealt_to_files
 from eventlytics.sources.tables import read_event_log, table_path
 
 
@@ -57,3 +58,14 @@ def test_session_and_refund_windows_stay_in_the_jvm(spark):
         plan = executed_plan(job(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
         assert "Python" not in plan and "Arrow" not in plan
         assert plan.count("FileScan parquet") == 1
+
+
+def test_rows_dealt_to_files_are_shuffled_once(spark):
+    log = stored_rows(read_event_log(spark, table_path(data_dir("sf0.01"), "event_log")))
+    days = [r.event_date for r in log.select("event_date").distinct().collect()]
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for days too large to broadcast
+    try:
+        assert "SortMergeJoin" not in executed_plan(_dealt_to_files(log, {day: 2 for day in days}))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
