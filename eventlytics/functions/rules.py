@@ -17,7 +17,9 @@ from eventlytics.schema import EVENT_TYPES
 # where a single hyphen may follow any group of four digits except the last.
 # \A and \z anchor the whole text, so a trailing newline or space fails.
 _HEX4 = "[0-9a-fA-F]{4}"
-UUID_PATTERN = rf"\A(?:{_HEX4}(?:-?{_HEX4}){{7}}|\{{{_HEX4}(?:-?{_HEX4}){{7}}\}})\z"
+# The usual spelling, 8-4-4-4-12, comes first: without options inside it is matched in half the time.
+_USUAL = "-".join(f"[0-9a-fA-F]{{{n}}}" for n in (8, 4, 4, 4, 12))
+UUID_PATTERN = rf"\A(?:{_USUAL}|{_HEX4}(?:-?{_HEX4}){{7}}|\{{{_HEX4}(?:-?{_HEX4}){{7}}\}})\z"
 
 
 def uuid_text(c: Column) -> Column:

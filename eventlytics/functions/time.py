@@ -28,8 +28,13 @@ def local_time(ts: Column | str, tz: str = DEFAULT_TZ) -> Column:
 
 
 def local_day(ts: Column | str = "event_time", tz: str = DEFAULT_TZ) -> Column:
-    """Calendar date of an instant in ``tz``: the business day."""
-    return F.to_date(local_time(ts, tz))
+    """Calendar date of an instant in ``tz``: the business day.
+
+    Counted in days since the Unix epoch from the shifted instant, which costs little per row
+    and, unlike a cast to a date, does not look at the session's zone.
+    """
+    seconds = F.unix_seconds(F.from_utc_timestamp(_col(ts), tz))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
 
 
 def local_hour(ts: Column | str = "event_time", tz: str = DEFAULT_TZ) -> Column:

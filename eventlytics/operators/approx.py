@@ -48,9 +48,7 @@ def approx_course_reach(ev: DataFrame, courses: DataFrame) -> DataFrame:
 def approx_column_profile(ev: DataFrame, columns=LOG_COLUMNS) -> DataFrame:
     """Per log column: exact NULL share and estimated distinct count.
 
-    The columns are unpivoted into (column, value) pairs inside the scan, so
-    one sketch per column is grouped by column name instead of eight sketches
-    sitting side by side in a single aggregation buffer.
+    One pass over the rows, see :func:`column_sketch`.
     """
     return column_sketch(ev, list(columns)).select(
         "column_name", pct(F.col("nulls"), F.col("rows"), 2, 5).alias("null_pct"), "distinct_cnt"
@@ -58,18 +56,18 @@ def approx_column_profile(ev: DataFrame, columns=LOG_COLUMNS) -> DataFrame:
 
 
 def column_sketch(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column: position, name, rows, NULL count (exact) and estimated distinct count."""
-    pairs = df.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), _distinct_key(c).alias("v"))
-            for i, c in enumerate(columns)
-        ]))
-    )
-    return pairs.groupBy("pos", "column_name").agg(
+    """Per column: position, name, rows, NULL count (exact) and estimated distinct count.
+
+    Every task keeps one small sketch for each column, so a row is read once and never
+    multiplied by the number of columns.  A table without rows gives no rows.
+    """
+    counts = df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("v").isNull()).alias("nulls"),
-        approx_distinct(F.col("v")).alias("distinct_cnt"),
-    )
+        *[F.struct(F.count(c).alias("filled"), approx_distinct(_distinct_key(c)).alias("distinct_cnt")).alias(f"_{i}") for i, c in enumerate(columns)],
+    ).filter("rows > 0")
+    facts = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(f"_{i}.filled").alias("filled"),
+                               F.col(f"_{i}.distinct_cnt").alias("distinct_cnt")) for i, c in enumerate(columns)])
+    return counts.select("rows", F.inline(facts)).select("pos", "column_name", "rows", (F.col("rows") - F.col("filled")).alias("nulls"), "distinct_cnt")
 
 
 def session_length_quantiles(ev: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from compare import data_dir
 from eventlytics import jobs
+from eventlytics.operators.approx import column_sketch
 from eventlytics.operators.validate import stored_rows
 from eventlytics.plans import archive
 from eventlytics.sources.files import _dealt_to_files
@@ -60,6 +61,12 @@ def test_session_and_refund_windows_stay_in_the_jvm(spark):
         assert plan.count("FileScan parquet") == 1
 
 
+def test_column_statistics_do_not_multiply_the_rows(spark):
+    log = read_event_log(spark, table_path(data_dir("sf0.01"), "event_log"))
+    plan = executed_plan(column_sketch(log, ["user_id", "event_time"]))
+    assert plan.index("Generate") < plan.index("ObjectHashAggregate")
+
+
 def test_rows_dealt_to_files_are_shuffled_once(spark):
     log = stored_rows(read_event_log(spark, table_path(data_dir("sf0.01"), "event_log")))
     days = [r.event_date for r in log.select("event_date").distinct().collect()]
