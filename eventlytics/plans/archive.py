@@ -53,20 +53,25 @@ def archive_events(
     )
 
 
+def _digest() -> list[F.Column]:
+    """Two 64-bit hashes of a row with different seeds.  A hash passes over NULLs, so it also takes where they are."""
+    values = [x for c in LOG_COLUMNS for x in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
 def archive_verify(hot: DataFrame, archive: DataFrame) -> DataFrame:
     """Per archived day: row counts of both tiers and multiset differences.
 
-    Both sides are tagged, unioned and grouped by (day, eight columns), which
-    compares them as multisets with NULL equal to NULL in one shuffle.  Hot rows
+    Both sides are tagged, unioned and grouped by day and row, which compares them
+    as multisets with NULL equal to NULL in one shuffle.  A 128-bit digest stands for
+    the eight columns of a row, so their texts are not shuffled.  Hot rows
     are first restricted to the archived days (a semi-join with the few
     distinct days).
     """
     days = archive.select("event_date").distinct()
-    h = hot.join(days, "event_date", "left_semi").select(
-        *LOG_COLUMNS, "event_date", F.lit(1).alias("h"), F.lit(0).alias("a")
-    )
-    a = archive.select(*LOG_COLUMNS, "event_date", F.lit(0).alias("h"), F.lit(1).alias("a"))
-    per_row = h.unionByName(a).groupBy("event_date", *LOG_COLUMNS).agg(
+    h = hot.join(days, "event_date", "left_semi").select("event_date", *_digest(), F.lit(1).alias("h"), F.lit(0).alias("a"))
+    a = archive.select("event_date", *_digest(), F.lit(0).alias("h"), F.lit(1).alias("a"))
+    per_row = h.unionByName(a).groupBy("event_date", "digest_1", "digest_2").agg(
         F.sum("h").cast("bigint").alias("h"), F.sum("a").cast("bigint").alias("a")
     )
     return (

@@ -1,5 +1,6 @@
 """Physical plans and file footers: broadcast joins, no Python in aggregations, pruned scans, zstd archives."""
 
+import datetime as dt
 import glob
 
 import pyarrow.parquet as pq
@@ -61,6 +62,17 @@ def test_session_and_refund_windows_stay_in_the_jvm(spark):
         assert plan.count("FileScan parquet") == 1
 
 
+def test_comparing_tiers_shuffles_digests_and_tells_nulls_apart(spark):
+    from eventlytics.schema import STORED_EVENTS
+
+    row = ("e", "purchase", dt.datetime(2024, 3, 1), "u", "s", None, 1, None, dt.date(2024, 3, 1))
+    # Made-up rows with the same values, but for a text that moved from one nullable column to another.
+    hot, cold = ([(*row[:5], *values, row[8])] * 2 for values in (("x", 1, None), (None, 1, "x")))
+    compared = archive.archive_verify(spark.createDataFrame(hot, STORED_EVENTS), spark.createDataFrame(cold, STORED_EVENTS))
+    assert [(r.hot_rows, r.archive_rows, r.missing, r.extra, r.ok) for r in compared.collect()] == [(2, 2, 2, 2, False)]
+    assert not [line for line in executed_plan(compared).splitlines() if "Exchange" in line and "event_id" in line]
+
+
 def test_column_statistics_do_not_multiply_the_rows(spark):
     log = read_event_log(spark, table_path(data_dir("sf0.01"), "event_log"))
     plan = executed_plan(column_sketch(log, ["user_id", "event_time"]))
