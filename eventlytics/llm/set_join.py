@@ -299,17 +299,18 @@ def similar_groups(documents: DataFrame, words: int, part: int, whole: int) -> D
     worded = measured.where("n_shingles > 0")
     classes = worded.join(worded.groupBy("digest").agg(F.min("doc_id").alias("same")), "digest").select("doc_id", "same", "n_shingles")
     members = clusters.join(classes, clusters["node"] == classes["doc_id"]).select(
-        F.col("same").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles").distinct()
+        F.col("same").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles").distinct().checkpoint()
+
     def in_blocks(members: DataFrame) -> DataFrame:
         """The number of blocks of bounded size for every cluster."""
         return members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("grams")).where("texts > 1").select(
             "cluster", F.greatest(F.ceil(F.col("grams") / BLOCK_GRAMS), F.ceil(F.col("texts") / BLOCK_TEXTS)).alias("blocks"))
 
-    large = in_blocks(members).where("blocks > 1").select("cluster")
+    large = in_blocks(members).where("blocks > 1").select("cluster").checkpoint()
     chained = clusters.join(large, clusters["component"] == large["cluster"], "left_semi").select(F.col("node").alias("doc_id"))
     around = meetings.union(meetings.select("first", "first")).join(chained, "doc_id", "left_semi").join(classes, "doc_id").select(
         F.col("same").alias("doc_id"), F.col("first").alias("cluster"), "n_shingles").distinct()
-    members = members.join(large, "cluster", "left_anti").select("doc_id", "cluster", "n_shingles").union(around)
+    members = members.join(large, "cluster", "left_anti").select("doc_id", "cluster", "n_shingles").union(around).checkpoint()
     # For each text the pairs of blocks it takes part in.
     blocks = in_blocks(members)
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))

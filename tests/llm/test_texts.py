@@ -316,3 +316,13 @@ def test_repeated_rows_leave_one_document(spark):
     rows = spark.createDataFrame([(1, text)] * 3 + [(2, text), (3, None), (3, None), (4, "other words"), (4, "and a second text")], "doc_id long, text string")
     kept = corpus_pipeline.drop_copies(spark, rows, "").collect()
     assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, text), (3, ""), (4, "and a second text"), (4, "other words")]
+
+
+def test_comparing_near_copies_needs_a_small_plan(spark, monkeypatch):
+    plans, find = [], set_join.components
+    monkeypatch.setattr(set_join, "components", lambda edges: plans.append(edges._jdf.queryExecution().optimizedPlan().toString()) or find(edges))
+    texts = spark.createDataFrame([(i, f"one two three four five six {i % 3}") for i in range(9)], "doc_id long, text string")
+    groups = {(r.doc_id, r.component_id) for r in set_join.similar_groups(texts, 2, 80, 100).collect()}
+    assert groups == {(i, i % 3) for i in range(9)}
+    # Each step is worked out once, not again for every step that reads it.
+    assert plans[-1].count("Join ") <= 4
